@@ -56,39 +56,59 @@ def banded_edges(zones: DataFrame) -> DataFrame:
     return e.withColumn("band", F.explode(F.sequence(lo, hi)))
 
 
-def zone_of_points(points: DataFrame, zones: DataFrame, lat: str = "latitude",
-                   lon: str = "longitude", out: str = "tzid") -> DataFrame:
-    """For each distinct (lat, lon) with both non-null: the containing zone's tzid.
+def prepared_edges(zones: DataFrame) -> DataFrame:
+    """Banded edges, broadcast when their row count is within ``BROADCAST_EDGE_ROWS``.
 
-    Several containing polygons: the lowest tzid.  None: null.  Returns
-    (lat, lon, out) with one row per distinct coordinate pair.
+    Prepare once and pass to :func:`zone_of_points` when looking up many batches.
     """
-    pts = (points.select(F.col(lat).alias("py"), F.col(lon).alias("px"))
-           .where(F.col("py").isNotNull() & F.col("px").isNotNull())
-           .distinct()
-           .withColumn("band", _band(F.col("py"))))
     edges = banded_edges(zones)
-    if edges.count() <= BROADCAST_EDGE_ROWS:
-        edges = F.broadcast(edges)
+    return F.broadcast(edges) if edges.count() <= BROADCAST_EDGE_ROWS else edges
+
+
+def _points(df: DataFrame, lat: str, lon: str) -> DataFrame:
+    return (df.select(F.col(lat).alias("py"), F.col(lon).alias("px"))
+            .where(F.col("py").isNotNull() & F.col("px").isNotNull())
+            .distinct()
+            .withColumn("band", _band(F.col("py"))))
+
+
+def _zone_hits(pts: DataFrame, edges: DataFrame, out: str) -> DataFrame:
+    """(py, px, out) for points inside at least one polygon.
+
+    Inside a polygon = inside an odd number of its rings = an odd total of ray
+    crossings over all its rings (the parity of a sum is the XOR of the
+    parities), so one aggregation per (point, polygon) decides containment.
+    """
     crosses = (((F.col("y1") > F.col("py")) != (F.col("y2") > F.col("py")))
                & (F.col("px") < F.col("x1") + (F.col("py") - F.col("y1"))
                   * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))))
-    hits = (pts.join(edges, "band").where(crosses)
-            .groupBy("py", "px", "tzid", "polygon_id", "ring_id").count()
-            .where(F.col("count") % 2 == 1)
-            .groupBy("py", "px", "tzid", "polygon_id").count()
+    return (pts.join(edges, "band").where(crosses)
+            .groupBy("py", "px", "polygon_id", "tzid").count()
             .where(F.col("count") % 2 == 1)
             .groupBy("py", "px").agg(F.min("tzid").alias(out)))
+
+
+def zone_of_points(points: DataFrame, zones: DataFrame | None, lat: str = "latitude",
+                   lon: str = "longitude", out: str = "tzid",
+                   edges: DataFrame | None = None) -> DataFrame:
+    """For each distinct (lat, lon) with both non-null: the containing zone's tzid.
+
+    Several containing polygons: the lowest tzid.  None: null.  Returns
+    (lat, lon, out) with one row per distinct coordinate pair.
+    """
+    pts = _points(points, lat, lon)
+    hits = _zone_hits(pts, prepared_edges(zones) if edges is None else edges, out)
     return (pts.join(hits, ["py", "px"], "left")
             .select(F.col("py").alias(lat), F.col("px").alias(lon), F.col(out)))
 
 
-def attach_zone(df: DataFrame, zones: DataFrame, lat: str, lon: str, out: str = "timezone") -> DataFrame:
+def attach_zone(df: DataFrame, zones: DataFrame | None, lat: str, lon: str,
+                out: str = "timezone", edges: DataFrame | None = None) -> DataFrame:
     """Left-join each row's zone by its coordinates; rows are never lost."""
-    lookup = zone_of_points(df, zones, lat, lon, "__tz").withColumnRenamed(lat, "__lat") \
-        .withColumnRenamed(lon, "__lon")
-    return (df.join(lookup, (df[lat] == lookup["__lat"]) & (df[lon] == lookup["__lon"]), "left")
-            .drop("__lat", "__lon").withColumnRenamed("__tz", out))
+    hits = _zone_hits(_points(df, lat, lon), prepared_edges(zones) if edges is None else edges,
+                      "__tz")
+    return (df.join(hits, (df[lat] == hits["py"]) & (df[lon] == hits["px"]), "left")
+            .drop("py", "px").withColumnRenamed("__tz", out))
 
 
 def valid_coordinates(lat_col="latitude", lon_col="longitude") -> F.Column:

@@ -71,6 +71,14 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return first_per_key(df, keys, order)
 
 
+ROWS_PER_RANGE = 2_000_000
+
+
+def ranges_for(rows: int) -> int:
+    """Range partitions for numbering ``rows`` rows (one per ``ROWS_PER_RANGE``)."""
+    return max(1, -(-rows // ROWS_PER_RANGE))
+
+
 def dense_ids(df: DataFrame, order: Sequence[str], name: str, start: int = 1,
               partitions: int | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... over the total order ``order`` (nulls first).
@@ -81,8 +89,12 @@ def dense_ids(df: DataFrame, order: Sequence[str], name: str, start: int = 1,
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_root(spark)
     sort_cols = [F.col(c).asc_nulls_first() for c in order]
+    if n == 1:
+        # One range: a single sorted partition needs no offsets and no checkpoint.
+        return (df.repartition(1).sortWithinPartitions(*sort_cols)
+                .withColumn(name, F.monotonically_increasing_id() + F.lit(start)))
+    checkpoint_root(spark)
     ranged = (df.repartitionByRange(n, *sort_cols)
               .withColumn("__part", F.spark_partition_id())
               .checkpoint(eager=True))

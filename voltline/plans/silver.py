@@ -66,8 +66,13 @@ def _location_fields(sites: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
     )
 
 
+def _created(df: DataFrame, ts):
+    """A row's existing ``created`` when the frame carries one, else the run time."""
+    return F.col("created") if "created" in df.columns else ts
+
+
 def location_projection(keyed: DataFrame, run_ts: str | None, source_label: str) -> DataFrame:
-    """Map keyed site rows to the typed location columns."""
+    """Map keyed site rows to the typed location columns (``created`` kept if present)."""
     ts = audit_timestamp(run_ts)
     return conform(keyed.select(
         int_or_null("location_id").alias("location_id"),
@@ -76,7 +81,7 @@ def location_projection(keyed: DataFrame, run_ts: str | None, source_label: str)
         "name", "country_code", "address", "city", "county", "postal_code",
         "latitude", "longitude", "timezone", "status", "operator", "owning_company",
         F.lit(source_label).alias("source"),
-        ts.alias("created"), ts.alias("modified"), ts.alias("processed"),
+        _created(keyed, ts).alias("created"), ts.alias("modified"), ts.alias("processed"),
         planned_date("DatePlanned").alias("commissioned"),
     ), LOCATION_SCHEMA)
 
@@ -101,7 +106,7 @@ def evse_projection(rows: DataFrame, run_ts: str | None, source_label: str) -> D
     return conform(rows.select(
         int_or_null("evse_id").alias("evse_id"), int_or_null("location_id").alias("location_id"),
         F.lit(source_label).alias("source"), "source_evse_id", "latitude", "longitude",
-        ts.alias("created"), ts.alias("modified"), ts.alias("processed"),
+        _created(rows, ts).alias("created"), ts.alias("modified"), ts.alias("processed"),
     ), EVSE_SCHEMA)
 
 
@@ -129,7 +134,7 @@ def connector_projection(rows: DataFrame, run_ts: str | None, source_label: str)
         int_or_null(c.getField("Voltage")).alias("voltage"),
         int_or_null(c.getField("Amps")).alias("amperage"),
         power_decimal(c.getField("PowerKW")).alias("power_kw"),
-        ts.alias("created"), ts.alias("modified"), ts.alias("processed"),
+        _created(rows, ts).alias("created"), ts.alias("modified"), ts.alias("processed"),
     ), CONNECTOR_SCHEMA)
 
 

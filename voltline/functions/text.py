@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Runs of Unicode letters and decimal digits form a token; anything else separates.
 TOKEN_SEPARATOR = r"[^\p{L}\p{Nd}]+"
@@ -17,7 +18,7 @@ TOKEN_SEPARATOR = r"[^\p{L}\p{Nd}]+"
 EDGE_SPACE = r"^\s+|\s+$"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def casefold(s: pd.Series) -> pd.Series:
     """Full Unicode case folding (str.casefold), null-preserving."""
     return s.map(lambda v: v.casefold() if isinstance(v, str) else None)

@@ -449,3 +449,40 @@ def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     create_namespace(spark, QUALITY_NAMESPACE)
     merged = split_upsert(_snapshots(spark, root), UPSERT_CUTOFF)
     return table_overwrite(merged, f"{QUALITY_NAMESPACE}.site_state_merged")
+
+
+# --- proximity --------------------------------------------------------------------
+
+def valid_latest_coordinates(snapshots: DataFrame) -> DataFrame:
+    """Latest records with valid coordinates: ID, lat, lon, Connections."""
+    return (latest_site_records(snapshots)
+            .select("ID", F.col("AddressInfo.Latitude").alias("lat"),
+                    F.col("AddressInfo.Longitude").alias("lon"), "Connections")
+            .where(valid_coordinates("lat", "lon")))
+
+
+def nearest_dc(snapshots: DataFrame, min_kw: float = 50.0) -> DataFrame:
+    """Nearest other site with a DC plug of at least ``min_kw``, and its distance."""
+    from voltline.operators.proximity import nearest_target
+    sites = valid_latest_coordinates(snapshots)
+    is_dc = F.exists("Connections", lambda c: (c["CurrentType"]["Title"] == F.lit("DC"))
+                     & (c["PowerKW"] >= F.lit(min_kw)))
+    dc = sites.where(F.coalesce(is_dc, F.lit(False)))
+    return nearest_target(sites, dc, "ID", "lat", "lon").withColumnRenamed("nearest_ID",
+                                                                           "nearest_id")
+
+
+def nearest_dc_site(spark: SparkSession, root: str) -> DataFrame:
+    """For each site, the nearest other DC fast-charging site and its distance."""
+    return nearest_dc(_snapshots(spark, root))
+
+
+def duplicate_clusters(snapshots: DataFrame, radius_km: float = 0.025) -> DataFrame:
+    """Clusters of sites linked transitively by being within ``radius_km``."""
+    from voltline.operators.proximity import proximity_clusters
+    return proximity_clusters(valid_latest_coordinates(snapshots), "ID", "lat", "lon", radius_km)
+
+
+def duplicate_site_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Sites entered more than once for the same place (within 25 m, transitively)."""
+    return duplicate_clusters(_snapshots(spark, root))

@@ -268,3 +268,25 @@ SELECT CASE WHEN s.ID IS NOT NULL THEN s.ID ELSE t.ID END AS ID,
   CASE WHEN s.ID IS NOT NULL THEN s.fetched_at ELSE t.fetched_at END AS fetched_at,
   CASE WHEN s.ID IS NOT NULL THEN 'source' ELSE 'target' END AS origin
 FROM t FULL OUTER JOIN s ON t.ID = s.ID"""
+
+_VALID_LATEST = _LATEST + """, v AS (
+  SELECT ID, AddressInfo.Latitude AS lat, AddressInfo.Longitude AS lon, Connections FROM latest
+  WHERE AddressInfo.Latitude IS NOT NULL AND AddressInfo.Longitude IS NOT NULL
+    AND AddressInfo.Latitude BETWEEN -90 AND 90 AND AddressInfo.Longitude BETWEEN -180 AND 180
+    AND NOT (AddressInfo.Latitude = 0 AND AddressInfo.Longitude = 0)
+)"""
+
+_HAVERSINE = """2 * 6371.0088 * asin(least(1.0, sqrt(
+    pow(sin((radians(d.lat) - radians(v.lat)) / 2), 2)
+    + cos(radians(v.lat)) * cos(radians(d.lat)) * pow(sin((radians(d.lon) - radians(v.lon)) / 2), 2))))"""
+
+# Brute force over all (site, DC site) pairs: fine for a reference at test scale.
+NEAREST_DC_SITE_SQL = f"""WITH {_VALID_LATEST}, dc AS (
+  SELECT * FROM v
+  WHERE len(list_filter(Connections, lambda c: c.CurrentType.Title = 'DC' AND c.PowerKW >= 50)) > 0
+), pairs AS (
+  SELECT v.ID, d.ID AS nearest_id, {_HAVERSINE} AS distance_km
+  FROM v JOIN dc d ON d.ID <> v.ID
+  QUALIFY row_number() OVER (PARTITION BY v.ID ORDER BY distance_km, d.ID) = 1
+)
+SELECT v.ID, pairs.nearest_id, pairs.distance_km FROM v LEFT JOIN pairs USING (ID)"""

@@ -128,3 +128,27 @@ def gold_views_publish(spark: SparkSession, root: str) -> DataFrame:
         n = spark.table(f"{REPORT_NAMESPACE}.{name}").count()
         counts.append((name, n))
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
+
+
+def export_by_country(locations: DataFrame, folder: str) -> DataFrame:
+    """Write locations partitioned by country_code (nulls in their own partition).
+
+    Each export goes to a new folder, which replaces the previous one for
+    readers of the returned path; reading it back is checked against the
+    source rows, both whole and per partition.
+    """
+    locations.write.mode("errorifexists").partitionBy("country_code").parquet(folder)
+    back = locations.sparkSession.read.parquet(folder)
+    cols = locations.columns
+    if back.select(*cols).exceptAll(locations.select(*cols)).limit(1).count() or \
+            locations.select(*cols).exceptAll(back.select(*cols)).limit(1).count():
+        raise AssertionError(f"partitioned export at {folder} does not match its source")
+    return back
+
+
+def silver_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the location table partitioned by country and count rows per partition."""
+    from voltline.session import work_path
+    locations = silver_locations(spark, root)
+    back = export_by_country(locations, work_path(spark, "exports", "charger_location"))
+    return back.groupBy("country_code").agg(F.count(F.lit(1)).alias("locations"))

@@ -131,3 +131,6 @@ SELECT total_charging_stations,
        AS DECIMAL(11, 6)) AS average_connector_power_kw,
   unique_operators
 FROM kpi"""
+
+SILVER_PARTITIONED_EXPORT_SQL = SILVER_CTES + """SELECT country_code, count(*) AS locations
+FROM charger_location GROUP BY country_code"""

@@ -72,23 +72,28 @@ def _two_lowest(df: DataFrame, group: list[str], key: str) -> DataFrame:
     return first.join(second, group, "left")
 
 
-def _best_two(cand: DataFrame, node: str) -> DataFrame:
-    """Per node: the two nearest candidates by (distance, key)."""
-    pair = F.struct(F.col("__d").alias("d"), F.col("__tkey").alias("k"))
-    b1 = cand.groupBy(node).agg(F.min(pair).alias("b1"), F.first("__guard").alias("guard"))
-    b2 = (cand.join(b1, node).where(F.col("__tkey") != F.col("b1.k"))
-          .groupBy(node).agg(F.min(pair).alias("b2")))
-    return b1.join(b2, node, "left")
+# Side of the coarse cells used to measure how much area the targets occupy.
+OCCUPANCY_CELL_KM = 100.0
+
+
+def starting_side_km(tgt: DataFrame) -> float:
+    """First cell side: the mean spacing of targets over the area they occupy."""
+    stats = (tgt.select(_cell(OCCUPANCY_CELL_KM).alias("c"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("c").alias("cells")).first())
+    area = stats["cells"] * OCCUPANCY_CELL_KM ** 2
+    return min(512.0, max(0.25, (area / max(stats["n"], 1)) ** 0.5))
 
 
 def nearest_target(points: DataFrame, targets: DataFrame, key: str = "ID",
-                   lat: str = "lat", lon: str = "lon", first_side_km: float = 2.0,
+                   lat: str = "lat", lon: str = "lon", first_side_km: float | None = None,
                    growth: int = 8) -> DataFrame:
     """For each point: the nearest target with a different key (ties by lower key).
 
     Returns (key, nearest_<key>, distance_km); both null when no other target
     exists.  Exact: levels grow until one block spans the sphere.  Points and
-    targets sharing coordinates are handled once per coordinate.
+    targets sharing coordinates are handled once per coordinate: targets keep
+    their two lowest keys per coordinate, which is all that "other than itself"
+    can need, so one aggregation per point coordinate decides the answer.
     """
     nodes = with_xyz(points.groupBy(lat, lon).agg(F.min(key).alias("__node")), lat, lon) \
         .checkpoint(eager=True)
@@ -98,20 +103,26 @@ def nearest_target(points: DataFrame, targets: DataFrame, key: str = "ID",
                                  .alias("__tkey")), "__tlat", "__tlon").checkpoint(eager=True)
     found = None
     if tgt.limit(1).count() > 0:
-        side = first_side_km
+        side = first_side_km or starting_side_km(tgt)
         remaining = nodes
         while True:
             final = side >= 2 * EARTH_RADIUS_KM
-            cand = (remaining.select("__node", lat, lon, F.explode(_block(side)).alias("__cell"),
+            pair = F.struct(F.col("__d").alias("d"), F.col("__tkey").alias("k"))
+            same = (F.col("__tlat") == F.col(lat)) & (F.col("__tlon") == F.col(lon))
+            best = (remaining.select("__node", lat, lon, F.explode(_block(side)).alias("__cell"),
                                      _guaranteed_arc(side).alias("__guard"))
                     .join(tgt.withColumn("__cell", _cell(side)).drop("__x", "__y", "__z"),
                           "__cell")
                     .withColumn("__d", haversine_km(F.col(lat), F.col(lon), F.col("__tlat"),
                                                     F.col("__tlon")))
-                    .checkpoint(eager=True))
-            best = _best_two(cand, "__node")
-            done = best if final else best.where(F.col("b2.d") <= F.col("guard"))
-            done = done.select("__node", "b1", "b2").checkpoint(eager=True)
+                    .groupBy("__node")
+                    .agg(F.min(F.when(same, F.col("__tkey"))).alias("s1"),
+                         F.max(F.when(same, F.col("__tkey"))).alias("s2"),
+                         F.min(F.when(~same, pair)).alias("other"),
+                         F.first("__guard").alias("guard")))
+            resolved = (F.col("other.d") <= F.col("guard")) | (F.col("s1") < F.col("s2"))
+            done = (best if final else best.where(resolved)) \
+                .select("__node", "s1", "s2", "other").checkpoint(eager=True)
             found = done if found is None else found.unionByName(done)
             if final:
                 break
@@ -120,12 +131,17 @@ def nearest_target(points: DataFrame, targets: DataFrame, key: str = "ID",
             if remaining.limit(1).count() == 0:
                 break
             side *= growth
-    per_point = points.select(key, lat, lon).join(
-        nodes.select("__node", lat, lon), [lat, lon])
     if found is None:
         return points.select(key).withColumn(f"nearest_{key}", F.lit(None).cast("long")) \
             .withColumn("distance_km", F.lit(None).cast("double"))
-    pick = F.when(F.col("b1.k") != F.col(key), F.col("b1")).otherwise(F.col("b2"))
+    per_point = points.select(key, lat, lon).join(nodes.select("__node", lat, lon), [lat, lon])
+    k = F.col(key)
+    same_partner = (F.when(F.col("s1").isNull(), F.lit(None))
+                    .when(k == F.col("s1"), F.when(F.col("s2") != F.col("s1"), F.col("s2")))
+                    .otherwise(F.col("s1")))
+    zero = F.when(same_partner.isNotNull(),
+                  F.struct(F.lit(0.0).alias("d"), same_partner.alias("k")))
+    pick = F.least(zero, F.col("other"))
     return (per_point.join(found, "__node", "left")
             .select(key, pick.getField("k").alias(f"nearest_{key}"),
                     pick.getField("d").alias("distance_km")))

@@ -75,10 +75,15 @@ def repoint_table(spark: SparkSession, table: str, path: str) -> None:
 
 
 def upsert_table(spark: SparkSession, table: str, source: DataFrame, key: str,
-                 preserve: Sequence[str] = ()) -> DataFrame:
-    """MERGE ``source`` into catalog table ``table`` on ``key``; returns the new table."""
+                 preserve: Sequence[str] = (), check_keys: bool = True) -> DataFrame:
+    """MERGE ``source`` into catalog table ``table`` on ``key``; returns the new table.
+
+    ``check_keys=False`` skips the duplicate-key check for sources whose keys are
+    unique by construction.
+    """
     target = spark.table(table)
-    merged = merge_frames(target, source.select(*target.columns), key, preserve)
+    merged = merge_frames(target, source.select(*target.columns), key, preserve,
+                          check_keys=check_keys)
     path = write_version(merged, table.replace(".", "/"))
     repoint_table(spark, table, path)
     return spark.table(table)

@@ -14,7 +14,7 @@ from voltline.operators.upsert import upsert_table
 from voltline.plans import reports
 from voltline.plans.silver import SilverTables, build_silver, build_silver_as_written
 from voltline.schemas import CONNECTOR_SCHEMA, EVSE_SCHEMA, LOCATION_SCHEMA
-from voltline.session import read_table
+from voltline.session import input_signature, read_table, table_path
 from voltline.sources.catalog import create_namespace, create_typed_table
 
 SILVER_NAMESPACE = "charging_silver"
@@ -47,29 +47,45 @@ def store_silver(spark: SparkSession, t: SilverTables, namespace: str = SILVER_N
         create_typed_table(spark, table, schema)
         if attr in which:
             source = getattr(t, attr).where(F.col(key).isNotNull())
-            upsert_table(spark, table, source, key)
+            upsert_table(spark, table, source, key, check_keys=False)
         out[attr] = spark.table(table)
     return SilverTables(**out)
 
 
+# Input signature of the last silver load per session and namespace.
+_LOADED: dict = {}
+
+
+def load_silver(spark: SparkSession, root: str, namespace: str = SILVER_NAMESPACE) -> SilverTables:
+    """Load all three silver tables from ``root`` unless this session already loaded
+    exactly these input files into ``namespace``; returns the catalog tables."""
+    sig = input_signature(spark, table_path(root, "poi_snapshots"), table_path(root, "tz_polygons"))
+    key = (id(spark), namespace)
+    if _LOADED.get(key) != sig or not spark.catalog.tableExists(f"{namespace}.charger_location"):
+        store_silver(spark, silver_frames(spark, root), namespace)
+        _LOADED[key] = sig
+    return SilverTables(**{attr: spark.table(f"{namespace}.{name}")
+                           for attr, name, _s, _k in TABLES})
+
+
 def silver_locations(spark: SparkSession, root: str) -> DataFrame:
-    """Load the location table (one row per site) and return it."""
-    return store_silver(spark, silver_frames(spark, root), which=("locations",)).locations
+    """Load the silver tables and return the location table (one row per site)."""
+    return load_silver(spark, root).locations
 
 
 def silver_evses(spark: SparkSession, root: str) -> DataFrame:
-    """Load the charge-point table and return it."""
-    return store_silver(spark, silver_frames(spark, root), which=("evses",)).evses
+    """Load the silver tables and return the charge-point table."""
+    return load_silver(spark, root).evses
 
 
 def silver_connectors(spark: SparkSession, root: str) -> DataFrame:
-    """Load the connector table and return it."""
-    return store_silver(spark, silver_frames(spark, root), which=("connectors",)).connectors
+    """Load the silver tables and return the connector table."""
+    return load_silver(spark, root).connectors
 
 
 def stored_silver(spark: SparkSession, root: str) -> SilverTables:
-    """Load all three silver tables from ``root`` and publish the report views."""
-    t = store_silver(spark, silver_frames(spark, root))
+    """Load the silver tables from ``root`` and publish the report views."""
+    t = load_silver(spark, root)
     reports.publish_views(spark, SILVER_NAMESPACE, REPORT_NAMESPACE)
     return t
 

@@ -66,3 +66,21 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str):
     """Read one input table from ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def input_signature(spark: SparkSession, *paths: str) -> tuple:
+    """(path, bytes, files, modification time) per path, via the Hadoop file system.
+
+    Works for any file system Spark can read; used to tell whether an input
+    changed since it was last loaded.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        out.append((p, summary.getLength(), summary.getFileCount(), status.getModificationTime()))
+    return tuple(out)

@@ -39,7 +39,7 @@ WITH sites AS (
     AddressInfo.Postcode AS postal_code, AddressInfo.Latitude AS latitude,
     AddressInfo.Longitude AS longitude, timezone,
     CASE WHEN StatusType.Title = 'Planned For Future Date' THEN 'PLANNED' ELSE 'ACTIVE' END AS status,
-    OperatorInfo.Title AS operator, OperatorInfo.Title AS owning_company,
+    OperatorInfo.Title AS operator, OperatorInfo.Title AS owning_company, 'SITE_API' AS source,
     TIMESTAMP '2025-01-01 00:00:00' AS created, TIMESTAMP '2025-01-01 00:00:00' AS modified,
     TIMESTAMP '2025-01-01 00:00:00' AS processed,
     CASE WHEN regexp_matches(DatePlanned, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -97,11 +97,20 @@ _BAND = """CASE WHEN power_kw <= 7 THEN 'Slow (<= 7 kW)'
 
 SILVER_LOCATIONS_SQL = SILVER_CTES + "SELECT * FROM charger_location"
 
-SILVER_EVSES_SQL = SILVER_CTES + """SELECT evse_id, location_id, source_evse_id, latitude, longitude
+SILVER_EVSES_SQL = SILVER_CTES + """SELECT evse_id, location_id, 'SITE_API' AS source, source_evse_id,
+  CAST(NULL AS VARCHAR) AS operator_evse_id, CAST(NULL AS VARCHAR) AS ocpi_evse_id,
+  CAST(NULL AS VARCHAR) AS chargepoint_id, CAST(NULL AS VARCHAR) AS manufacturer,
+  CAST(NULL AS VARCHAR) AS model, latitude, longitude, created, created AS modified,
+  created AS processed, CAST(NULL AS DATE) AS commissioned, CAST(NULL AS DATE) AS decommissioned
 FROM charger_evse"""
 
-SILVER_CONNECTORS_SQL = SILVER_CTES + """SELECT connector_id, evse_id, source_connector_id,
-  connector_type, power_type, voltage, amperage, power_kw FROM charger_connector"""
+SILVER_CONNECTORS_SQL = SILVER_CTES + """SELECT connector_id, evse_id, 'SITE_API' AS source,
+  source_connector_id, CAST(NULL AS VARCHAR) AS operator_connector_id,
+  CAST(NULL AS VARCHAR) AS ocpi_connector_id, connector_type, power_type,
+  CAST(NULL AS INTEGER) AS phase, voltage, amperage, power_kw,
+  TIMESTAMP '2025-01-01 00:00:00' AS created, TIMESTAMP '2025-01-01 00:00:00' AS modified,
+  TIMESTAMP '2025-01-01 00:00:00' AS processed
+FROM charger_connector"""
 
 CHARGER_COUNT_BY_STATE_SQL = SILVER_CTES + f"""SELECT county, city, count(*) AS charger_count,
   {_CURRENT} AS charger_type

@@ -43,7 +43,7 @@ SELECT CAST(ids.location_id AS INTEGER) AS location_id,
   a.AddressInfo.Postcode AS postal_code, a.AddressInfo.Latitude AS latitude,
   a.AddressInfo.Longitude AS longitude, tz.tzid AS timezone,
   CASE WHEN a.StatusType.Title = 'Planned For Future Date' THEN 'PLANNED' ELSE 'ACTIVE' END AS status,
-  a.OperatorInfo.Title AS operator, a.OperatorInfo.Title AS owning_company,
+  a.OperatorInfo.Title AS operator, a.OperatorInfo.Title AS owning_company, 'SITE_API' AS source,
   ids.created AS created, a.fetched_at AS modified, a.fetched_at AS processed,
   CASE WHEN regexp_matches(a.DatePlanned, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
        THEN CAST(try_strptime(substr(a.DatePlanned, 1, 10), '%Y-%m-%d') AS DATE) END AS commissioned,

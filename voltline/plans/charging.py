@@ -20,6 +20,18 @@ from voltline.sources.catalog import create_namespace, create_typed_table
 SILVER_NAMESPACE = "charging_silver"
 REPORT_NAMESPACE = "charging_reports"
 
+
+def namespaces(root: str) -> tuple[str, str]:
+    """Silver and report namespaces of one input folder.
+
+    Each landing folder feeds its own silver tables, so loads of different
+    feeds never upsert into each other's tables.
+    """
+    import hashlib
+    import os
+    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]
+    return f"{SILVER_NAMESPACE}_{tag}", f"{REPORT_NAMESPACE}_{tag}"
+
 TABLES = (("locations", "charger_location", LOCATION_SCHEMA, "location_id"),
           ("evses", "charger_evse", EVSE_SCHEMA, "evse_id"),
           ("connectors", "charger_connector", CONNECTOR_SCHEMA, "connector_id"))
@@ -56,9 +68,10 @@ def store_silver(spark: SparkSession, t: SilverTables, namespace: str = SILVER_N
 _LOADED: dict = {}
 
 
-def load_silver(spark: SparkSession, root: str, namespace: str = SILVER_NAMESPACE) -> SilverTables:
+def load_silver(spark: SparkSession, root: str, namespace: str | None = None) -> SilverTables:
     """Load all three silver tables from ``root`` unless this session already loaded
     exactly these input files into ``namespace``; returns the catalog tables."""
+    namespace = namespace or namespaces(root)[0]
     sig = input_signature(spark, table_path(root, "poi_snapshots"), table_path(root, "tz_polygons"))
     key = (id(spark), namespace)
     if _LOADED.get(key) != sig or not spark.catalog.tableExists(f"{namespace}.charger_location"):
@@ -85,8 +98,9 @@ def silver_connectors(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_silver(spark: SparkSession, root: str) -> SilverTables:
     """Load the silver tables from ``root`` and publish the report views."""
-    t = load_silver(spark, root)
-    reports.publish_views(spark, SILVER_NAMESPACE, REPORT_NAMESPACE)
+    silver_ns, report_ns = namespaces(root)
+    t = load_silver(spark, root, silver_ns)
+    reports.publish_views(spark, silver_ns, report_ns)
     return t
 
 
@@ -139,9 +153,10 @@ def charging_kpis_as_written(spark: SparkSession, root: str) -> DataFrame:
 def gold_views_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the five report views over stored silver tables; rows per view."""
     stored_silver(spark, root)
+    report_ns = namespaces(root)[1]
     counts = []
     for name in reports.REPORT_VIEWS:
-        n = spark.table(f"{REPORT_NAMESPACE}.{name}").count()
+        n = spark.table(f"{report_ns}.{name}").count()
         counts.append((name, n))
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 

@@ -90,7 +90,7 @@ def checkin_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def plug_features(snapshots: DataFrame, connection_types: DataFrame) -> DataFrame:
     """Plugs of the latest records with voltage, amperage, current and plug-type title."""
-    plugs = (latest_site_records(snapshots).select(
+    plugs = (latest_site_records(snapshots, "Connections").select(
         "ID", F.explode(unique_connections(F.col("Connections"))).alias("p"))
         .select("ID", F.col("p.conn.ID").alias("connection_id"),
                 F.col("p.conn.ConnectionTypeID").alias("connection_type_id"),

@@ -50,8 +50,16 @@ def first_per_key(df: DataFrame, keys: Sequence[str],
     return _pick_per_key(df, keys, order, latest=False)
 
 
-def latest_site_records(snapshots: DataFrame) -> DataFrame:
-    """Each site ID's latest record: greatest fetched_at, ties by greater fetch_id."""
+def latest_site_records(snapshots: DataFrame, *columns) -> DataFrame:
+    """Each site ID's latest record: greatest fetched_at, ties by greater fetch_id.
+
+    Pass the ``columns`` (names or aliased expressions) the caller needs: only
+    they are carried through the aggregation, so the Parquet scan is pruned to
+    them instead of reading and shuffling whole records.
+    """
+    if columns:
+        keep = [c for c in columns if not (isinstance(c, str) and c in ("ID", *LATEST_ORDER))]
+        snapshots = snapshots.select("ID", *LATEST_ORDER, *keep)
     return latest_per_key(snapshots, ("ID",), LATEST_ORDER)
 
 

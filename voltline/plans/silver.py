@@ -42,9 +42,15 @@ class SilverTables:
     connectors: DataFrame
 
 
+# Record fields the silver tables read; nothing else is carried through the shuffle.
+SITE_FIELDS = ("ID", "UUID", "NumberOfPoints", "Connections", "DatePlanned", "AddressInfo",
+               "StatusType", "OperatorInfo")
+
+
 def site_records(snapshots: DataFrame) -> DataFrame:
     """Reject null UUIDs and keep each UUID's latest record (fetched_at, then fetch_id)."""
-    return latest_per_key(snapshots.where(F.col("UUID").isNotNull()), ("UUID",), LATEST_ORDER)
+    narrow = snapshots.select(*SITE_FIELDS, *LATEST_ORDER).where(F.col("UUID").isNotNull())
+    return latest_per_key(narrow, ("UUID",), LATEST_ORDER)
 
 
 def _location_fields(sites: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -47,12 +47,13 @@ def plug_stats(df: DataFrame) -> DataFrame:
 
 def latest_state(snapshots: DataFrame) -> DataFrame:
     """Each site's latest record, reduced to its key attributes."""
-    return latest_site_records(snapshots).select(
-        "ID", "UUID", "fetch_id", "fetched_at",
-        F.col("OperatorInfo.ID").alias("operator_id"),
+    return latest_site_records(
+        snapshots, "UUID", F.col("OperatorInfo.ID").alias("operator_id"),
         F.col("StatusType.Title").alias("status"),
         F.col("NumberOfPoints").alias("number_of_points"),
-        _n_connections().alias("n_connections"))
+        _n_connections().alias("n_connections")).select(
+        "ID", "UUID", "fetch_id", "fetched_at", "operator_id", "status", "number_of_points",
+        "n_connections")
 
 
 def latest_site_state(spark: SparkSession, root: str) -> DataFrame:
@@ -62,9 +63,10 @@ def latest_site_state(spark: SparkSession, root: str) -> DataFrame:
 
 def density_grid(snapshots: DataFrame) -> DataFrame:
     """Sites, plugs, DC plugs and top power per one-degree cell (latest records)."""
-    latest = latest_site_records(snapshots).select(
-        F.col("AddressInfo.Latitude").alias("lat"), F.col("AddressInfo.Longitude").alias("lon"),
-        "Connections").where(valid_coordinates("lat", "lon"))
+    latest = latest_site_records(
+        snapshots, F.col("AddressInfo.Latitude").alias("lat"),
+        F.col("AddressInfo.Longitude").alias("lon"), "Connections").where(
+        valid_coordinates("lat", "lon"))
     return (plug_stats(latest)
             .groupBy(F.floor("lat").cast("int").alias("cell_lat"),
                      F.floor("lon").cast("int").alias("cell_lon"))
@@ -80,7 +82,7 @@ def charger_density_grid(spark: SparkSession, root: str) -> DataFrame:
 
 def plugs_by_type(snapshots: DataFrame, connection_types: DataFrame) -> DataFrame:
     """Plugs per connection type of the latest records, with the register's title."""
-    latest = latest_site_records(snapshots).select("ID", "Connections")
+    latest = latest_site_records(snapshots, "Connections")
     plugs = latest.select("ID", F.explode(unique_connections(F.col("Connections"))).alias("p"))
     counts = (plugs.groupBy(F.col("p.conn.ConnectionTypeID").alias("connection_type_id"))
               .agg(F.count(F.lit(1)).alias("connectors"),
@@ -100,8 +102,8 @@ def connectors_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def sites_per_operator(snapshots: DataFrame, operators: DataFrame) -> DataFrame:
     """Sites and plugs per operator id of the latest records, checked against the register."""
-    latest = plug_stats(latest_site_records(snapshots).select(
-        F.col("OperatorInfo.ID").alias("operator_id"), "Connections"))
+    latest = plug_stats(latest_site_records(
+        snapshots, F.col("OperatorInfo.ID").alias("operator_id"), "Connections"))
     counts = latest.groupBy("operator_id").agg(
         F.count(F.lit(1)).alias("sites"), F.sum("n_plugs").cast("long").alias("connectors"))
     register = operators.select(F.col("operator_id").alias("__rid"),
@@ -132,7 +134,7 @@ def operator_title_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def without_plugs(snapshots: DataFrame) -> DataFrame:
     """Sites whose latest record has no usable plug, with the reason."""
-    latest = latest_site_records(snapshots).select("ID", "UUID", "Connections")
+    latest = latest_site_records(snapshots, "UUID", "Connections")
     has_id = F.exists("Connections", lambda x: x["ID"].isNotNull())
     reason = (F.when(F.col("Connections").isNull(), F.lit("null"))
               .when(F.size("Connections") == 0, F.lit("empty"))
@@ -147,10 +149,11 @@ def sites_without_connectors(spark: SparkSession, root: str) -> DataFrame:
 
 def usage_mix(snapshots: DataFrame, country: str = "US") -> DataFrame:
     """Share of usage types among a country's sites, per state (latest records)."""
-    latest = latest_site_records(snapshots).where(
-        F.col("AddressInfo.Country.ISOCode") == F.lit(country))
-    counts = latest.groupBy(F.col("AddressInfo.StateOrProvince").alias("state"),
-                            F.col("UsageType.Title").alias("usage_type")).agg(
+    latest = latest_site_records(
+        snapshots, F.col("AddressInfo.Country.ISOCode").alias("iso"),
+        F.col("AddressInfo.StateOrProvince").alias("state"),
+        F.col("UsageType.Title").alias("usage_type")).where(F.col("iso") == F.lit(country))
+    counts = latest.groupBy("state", "usage_type").agg(
         F.count(F.lit(1)).alias("sites"))
     per_state = Window.partitionBy("state")
     return counts.withColumn("share", F.col("sites") / F.sum("sites").over(per_state))
@@ -431,10 +434,11 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 def split_upsert(snapshots: DataFrame, cutoff: str) -> DataFrame:
     """Upsert the latest records fetched from ``cutoff`` on into those fetched before."""
     def version(df):
-        return latest_site_records(df).select(
-            "ID", "UUID", F.col("OperatorInfo.ID").alias("operator_id"),
+        return latest_site_records(
+            df, "UUID", F.col("OperatorInfo.ID").alias("operator_id"),
             F.col("StatusType.Title").alias("status"),
-            F.col("NumberOfPoints").alias("number_of_points"), "fetched_at")
+            F.col("NumberOfPoints").alias("number_of_points")).select(
+            "ID", "UUID", "operator_id", "status", "number_of_points", "fetched_at")
     ts = F.lit(cutoff).cast("timestamp")
     target = version(snapshots.where(F.col("fetched_at") < ts))
     source = version(snapshots.where(F.col("fetched_at") >= ts))
@@ -455,9 +459,9 @@ def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def valid_latest_coordinates(snapshots: DataFrame) -> DataFrame:
     """Latest records with valid coordinates: ID, lat, lon, Connections."""
-    return (latest_site_records(snapshots)
-            .select("ID", F.col("AddressInfo.Latitude").alias("lat"),
-                    F.col("AddressInfo.Longitude").alias("lon"), "Connections")
+    return (latest_site_records(snapshots, F.col("AddressInfo.Latitude").alias("lat"),
+                                F.col("AddressInfo.Longitude").alias("lon"), "Connections")
+            .select("ID", "lat", "lon", "Connections")
             .where(valid_coordinates("lat", "lon")))
 
 

@@ -84,13 +84,14 @@ def array_explode_connections(spark: SparkSession, root: str) -> DataFrame:
 
 def evse_fan_out_sites(spark: SparkSession, root: str) -> DataFrame:
     """Each site's charge-point ids from its latest record's point count."""
-    sites = latest_site_records(_snapshots(spark, root)).where(F.col("UUID").isNotNull())
+    sites = latest_site_records(_snapshots(spark, root), "UUID", "NumberOfPoints") \
+        .where(F.col("UUID").isNotNull())
     return evse_fan_out(sites.select("ID", "UUID", "NumberOfPoints"), "UUID", "NumberOfPoints")
 
 
 def connector_source_ids(spark: SparkSession, root: str) -> DataFrame:
     """Connector source ids '<uuid>-<k>' of each latest record's unique plugs."""
-    sites = latest_site_records(_snapshots(spark, root))
+    sites = latest_site_records(_snapshots(spark, root), "UUID", "Connections")
     plugs = sites.select("ID", "UUID", F.explode(unique_connections(F.col("Connections"))).alias("p"))
     return plugs.select("ID", F.col("p.conn.ID").alias("connection_id"),
                         connector_source_id("UUID", F.col("p.k")).alias("source_connector_id"))
@@ -127,7 +128,7 @@ def select_distinct(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_by_key(spark: SparkSession, root: str) -> DataFrame:
     """One row per plug id over all latest records, keeping the lowest site ID."""
-    sites = latest_site_records(_snapshots(spark, root))
+    sites = latest_site_records(_snapshots(spark, root), "Connections")
     plugs = sites.select("ID", F.explode(unique_connections(F.col("Connections"))).alias("p")) \
         .select("ID", F.col("p.conn.ID").alias("connection_id"), F.col("p.k").alias("k"))
     return first_per_key(plugs, ["connection_id"], ["ID", "k"])

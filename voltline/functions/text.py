@@ -24,6 +24,16 @@ def casefold(s: pd.Series) -> pd.Series:
     return s.map(lambda v: v.casefold() if isinstance(v, str) else None)
 
 
+def fold_tokens(df, col: str, out: str):
+    """Case-fold a token column: ASCII tokens with Spark's ``lower`` (identical to
+    full folding for ASCII), the rest with the pandas UDF, so Python only sees
+    the non-ASCII minority."""
+    ascii_only = F.col(col).rlike(r"^[\x00-\x7F]*$")
+    plain = df.where(ascii_only).withColumn(out, F.lower(F.col(col)))
+    other = df.where(~ascii_only).withColumn(out, casefold(F.col(col)))
+    return plain.unionByName(other)
+
+
 def strip_space(c) -> Column:
     """Remove leading and trailing white space (any Unicode space, not just ' ')."""
     col = F.col(c) if isinstance(c, str) else c

@@ -9,7 +9,7 @@ equi-joins on the cell key: no cross join, and no point meets far-away points.
 Nearest neighbour: at each level every unresolved point looks at the targets of
 its block.  The nearest candidate is exact when it is no farther than the
 block's guaranteed radius (the distance from the point to the block's nearest
-face, as an arc).  Unresolved points move to the next level with cells eight
+face, as an arc).  Unresolved points move to the next level with cells four
 times larger; the last level's single block spans the whole sphere.
 
 Clusters: points at identical coordinates are grouped first (a star per
@@ -86,7 +86,7 @@ def starting_side_km(tgt: DataFrame) -> float:
 
 def nearest_target(points: DataFrame, targets: DataFrame, key: str = "ID",
                    lat: str = "lat", lon: str = "lon", first_side_km: float | None = None,
-                   growth: int = 8) -> DataFrame:
+                   growth: int = 4) -> DataFrame:
     """For each point: the nearest target with a different key (ties by lower key).
 
     Returns (key, nearest_<key>, distance_km); both null when no other target

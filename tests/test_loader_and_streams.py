@@ -5,7 +5,6 @@ from __future__ import annotations
 import copy
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures as fx

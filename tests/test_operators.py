@@ -9,7 +9,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests import fixtures as fx
 from voltline.functions import columns as C
 from voltline.operators import nested
 from voltline.operators.geo import haversine_km, zone_of_points

@@ -135,7 +135,7 @@ def charger_count_by_state_as_written(spark: SparkSession, root: str) -> DataFra
 
 
 def charger_count_by_power_details_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """The power-band detail report with the original tables and joins."""
+    """The power-band detail report with the legacy per-row tables and joins."""
     return reports.charger_count_by_power_details(silver_frames(spark, root, True),
                                                   as_written=True)
 
@@ -146,7 +146,7 @@ def stations_commissioned_over_time_as_written(spark: SparkSession, root: str) -
 
 
 def charging_kpis_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """The KPI row with the original tables and joins."""
+    """The KPI row with the legacy per-row tables and joins."""
     return reports.charging_kpis(silver_frames(spark, root, True), as_written=True)
 
 

@@ -1,7 +1,7 @@
 """Reports over the silver tables (the gold layer) and their catalog views.
 
 Default join path: connector -> its charge point (``evse_id``) -> that charge
-point's location (``location_id``).  ``as_written=True`` uses the original join
+point's location (``location_id``).  ``as_written=True`` uses the legacy join
 of a connector's ``evse_id`` straight to ``location_id`` (with an existence
 check against the EVSE table for the power-band detail report).
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from voltline.functions.columns import current_type_class, is_us, month_bucket, power_band
 from voltline.plans.silver import SilverTables
+from voltline.sources.catalog import create_namespace
 
 
 def connectors_at_locations(t: SilverTables, country: str | None = "US",
@@ -123,7 +124,7 @@ ORDER BY month""",
 
 def publish_views(spark: SparkSession, silver_ns: str, report_ns: str) -> list[str]:
     """Create the reporting namespace if missing and (re)create the five report views."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {report_ns}")
+    create_namespace(spark, report_ns)
     names = []
     for name, sql in REPORT_VIEWS.items():
         spark.sql(f"CREATE OR REPLACE VIEW {report_ns}.{name} AS {sql.format(ns=silver_ns)}")

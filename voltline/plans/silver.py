@@ -9,8 +9,8 @@ Default semantics (one landing):
 * one connector per plug with a non-null ID, linked to its site's first charge
   point; a plug ID listed by two sites keeps the lower ``evse_id``.
 
-``as_written=True`` rebuilds the three tables the way the original notebooks
-did: one location per flattened row, EVSEs fanned out per flattened row, and
+``build_silver_as_written`` builds the legacy per-row layout of the three
+tables: one location per flattened row, EVSEs fanned out per flattened row, and
 connectors deduplicated on plug ID only.  The reports then use its
 EVSE-id-to-location-id join.  Tie-breaks are explicit in both modes.
 """
@@ -158,7 +158,7 @@ def build_silver(snapshots: DataFrame, zones: DataFrame, run_ts: str | None = DE
 
 
 # ---------------------------------------------------------------------------
-# As-written mode: the original notebooks' table shapes.
+# As-written mode: the legacy per-row table layout.
 # ---------------------------------------------------------------------------
 
 def bronze_rows_of_sites(sites: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def bronze_rows_of_sites(sites: DataFrame) -> DataFrame:
 def build_silver_as_written(snapshots: DataFrame, zones: DataFrame,
                             run_ts: str | None = DEFAULT_RUN_TS,
                             source_label: str = DEFAULT_SOURCE_LABEL) -> SilverTables:
-    """Rebuild the tables as the original notebooks did (per flattened row).
+    """Build the tables in the legacy per-row layout (one location per flattened row).
 
     Locations: one per flattened row, numbered by (AddressInfo.ID, ordinal).
     EVSEs: every flattened row fanned out by the point count, numbered by

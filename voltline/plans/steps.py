@@ -108,7 +108,7 @@ def filter_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_connector_location(spark: SparkSession, root: str) -> DataFrame:
-    """Connectors joined straight to locations on evse_id = location_id (original join)."""
+    """Connectors joined straight to locations on evse_id = location_id (legacy join)."""
     t = charging.silver_frames(spark, root, as_written=True)
     return reports.connectors_at_locations(t, as_written=True).select(
         "connector_id", "location_id", "county", "city", "power_type", "power_kw")

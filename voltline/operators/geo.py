@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 # Band height in degrees of latitude for the edge/point equi-join.
 BAND_DEGREES = 1.0
-# Edge-band rows up to which the edge side is broadcast (checked by count).
-BROADCAST_EDGE_ROWS = 2_000_000
+# Edge-band rows up to which the edge side is broadcast (checked by count);
+# about 60 bytes a row, so the broadcast stays in the tens of megabytes.
+BROADCAST_EDGE_ROWS = 500_000
 
 EARTH_RADIUS_KM = 6371.0088
 

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltline.operators.keys import distinct_records
 
 SITE_ORDER = ("fetched_at", "fetch_id")
 
@@ -25,10 +24,15 @@ def site_window(key: str = "ID") -> Window:
 def with_previous(df: DataFrame, fields: dict[str, Column], key: str = "ID") -> DataFrame:
     """Distinct records with ``fields`` and their ``prev_<field>`` from the site's previous record.
 
-    Adds ``seq`` (1 for a site's first record).
+    Adds ``seq`` (1 for a site's first record).  Repeated deliveries of a record
+    (same site and run) are adjacent in the site's ordered window and are dropped
+    there, so the whole computation needs a single shuffle by site.
     """
     w = site_window(key)
-    base = distinct_records(df).select(key, *SITE_ORDER, *[c.alias(n) for n, c in fields.items()])
+    base = df.select(key, *SITE_ORDER, *[c.alias(n) for n, c in fields.items()])
+    repeat = F.lag("fetch_id").over(w) == F.col("fetch_id")
+    base = base.withColumn("__repeat", F.coalesce(repeat, F.lit(False))) \
+        .where(~F.col("__repeat")).drop("__repeat")
     out = base.withColumn("seq", F.row_number().over(w))
     for n in fields:
         out = out.withColumn(f"prev_{n}", F.lag(n).over(w))

@@ -36,11 +36,11 @@ def _holdout(col: str):
     return F.pmod(F.col(col), F.lit(HOLDOUT_MOD)) == 0
 
 
-def _save(model: PipelineModel, metrics: dict, folder: str) -> None:
+def _save(spark: SparkSession, model: PipelineModel, metrics: dict, folder: str) -> None:
+    """Save the fitted pipeline and its hold-out metrics (as one JSON line) under ``folder``."""
     model.write().save(os.path.join(folder, "model"))
-    path = os.path.join(folder.removeprefix("file:"), "metrics.json")
-    with open(path, "w") as fh:
-        json.dump(metrics, fh)
+    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1) \
+        .write.mode("errorifexists").text(os.path.join(folder, "metrics"))
 
 
 # --- check-in outcome --------------------------------------------------------------
@@ -81,7 +81,7 @@ def checkin_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
     checkins = read_table(spark, root, "checkins")
     model, accuracy = train_outcome_model(checkins)
     folder = work_path(spark, "models", "checkin_outcome")
-    _save(model, {"holdout_accuracy": accuracy}, folder)
+    _save(spark, model, {"holdout_accuracy": accuracy}, folder)
     log.info("check-in outcome model: hold-out accuracy %.4f, saved to %s", accuracy, folder)
     return score_outcomes(model, checkins)
 
@@ -132,7 +132,7 @@ def power_kw_imputation(spark: SparkSession, root: str) -> DataFrame:
     held = model.transform(known.where(_holdout("connection_id")))
     mae = held.agg(F.avg(F.abs(F.col("prediction") - F.col("power_kw")))).first()[0]
     folder = work_path(spark, "models", "power_kw")
-    _save(model, {"holdout_mae_kw": mae}, folder)
+    _save(spark, model, {"holdout_mae_kw": mae}, folder)
     log.info("connector power model: hold-out MAE %s kW, saved to %s", mae, folder)
     scored = model.transform(plugs)
     return scored.select(

@@ -84,3 +84,10 @@ def input_signature(spark: SparkSession, *paths: str) -> tuple:
         status = fs.getFileStatus(path)
         out.append((p, summary.getLength(), summary.getFileCount(), status.getModificationTime()))
     return tuple(out)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltline.operators.keys import latest_per_key
 from voltline.schemas import CHECKIN_COLUMNS
+from voltline.session import path_exists
 
 LATENESS = "7 days"
 
@@ -102,7 +103,7 @@ class LatestTable:
         self.log = os.path.join(folder, "log")
 
     def _versions(self) -> list:
-        if not os.path.isdir(self.log.removeprefix("file:")):
+        if not path_exists(self.spark, self.log):
             return []
         return sorted(self.spark.read.schema(self.LOG_SCHEMA).json(self.log).collect())
 

@@ -26,6 +26,7 @@ CASES = [
     ("silver_partitioned_export", charging.silver_partitioned_export,
      charging_sql.SILVER_PARTITIONED_EXPORT_SQL),
     ("flatten_nested", sites.flatten_snapshots, bronze_sql.FLATTEN_NESTED_SQL),
+    ("column_profile", sites.column_profile, bronze_sql.COLUMN_PROFILE_SQL),
     ("sql_evse_ids", bronze.sql_evse_ids, bronze_sql.SQL_EVSE_IDS_SQL),
     ("sql_timezone", bronze.sql_timezone, bronze_sql.SQL_TIMEZONE_SQL),
 ]

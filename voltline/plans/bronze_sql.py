@@ -78,3 +78,9 @@ SQL_TIMEZONE_SQL = """WITH edges AS (
 )
 SELECT r.ID, r.fetch_id, tz.tzid FROM poi_snapshots r
 LEFT JOIN tz ON r.AddressInfo.Latitude = tz.py AND r.AddressInfo.Longitude = tz.px"""
+
+# One branch per flattened column: rows, non-null values, distinct non-null values.
+COLUMN_PROFILE_SQL = "WITH flat AS (" + FLATTEN_NESTED_SQL + ")\n" + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS column_name, count(*) AS rows, count({name}) AS non_null, "
+    f"count(DISTINCT {name}) AS distinct_non_null FROM flat"
+    for name, _path in _FLAT_COLUMNS)

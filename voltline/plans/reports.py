@@ -32,10 +32,11 @@ def connectors_at_locations(t: SilverTables, country: str | None = "US",
         if evse_check:
             joined = joined.join(t.evses.select("evse_id"), "evse_id", "left_semi")
         return joined
+    # EVSEs meet the (filtered) locations first, so the connectors, the largest
+    # table, are shuffled once, for a single join on evse_id.
     ev = t.evses.select("evse_id", F.col("location_id").alias("__loc"))
-    return (conn.join(ev, "evse_id")
-            .join(loc, F.col("__loc") == loc["location_id"])
-            .drop("__loc"))
+    ev_loc = ev.join(loc, F.col("__loc") == loc["location_id"]).drop("__loc")
+    return conn.join(ev_loc, "evse_id")
 
 
 def charger_count_by_state(t: SilverTables, as_written: bool = False) -> DataFrame:

@@ -93,9 +93,15 @@ def location_projection(keyed: DataFrame, run_ts: str | None, source_label: str)
 
 
 def keyed_sites(sites: DataFrame, zones: DataFrame, start: int = 1) -> DataFrame:
-    """Site fields with time zone and dense ``location_id`` by (AddressInfo.ID, UUID)."""
+    """Site fields with time zone and dense ``location_id`` by (AddressInfo.ID, UUID).
+
+    The site selection is checkpointed first: numbering reads its input twice
+    (range sampling, then the shuffle), and one site row per UUID is far smaller
+    than the snapshot history it is aggregated from.
+    """
     fields = attach_zone(_location_fields(sites), zones, "latitude", "longitude", "timezone")
-    return dense_ids(fields, ["address_id", "UUID"], "location_id", start=start)
+    return dense_ids(fields.checkpoint(eager=True), ["address_id", "UUID"], "location_id",
+                     start=start)
 
 
 def evse_rows(keyed: DataFrame, start: int = 1) -> DataFrame:

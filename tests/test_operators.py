@@ -149,11 +149,16 @@ def test_clusters_chain_transitively_and_group_shared_points(spark):
     step = 0.02 / 111.2  # about 20 m of latitude
     pts = [(1, 0.0, 0.0), (2, step, 0.0), (3, 2 * step, 0.0), (4, 1.0, 1.0)]
     pts += [(10 + i, 5.0, 5.0) for i in range(20)]                 # one hot coordinate
+    rng = random.Random(5)
+    jitter = 0.00003  # a few metres: many distinct coordinates in one spot
+    pts += [(100 + i, 7.0 + rng.uniform(0, jitter), 7.0 + rng.uniform(0, jitter))
+            for i in range(40)]
     df = spark.createDataFrame(pts, "ID long, lat double, lon double")
     got = {r.ID: (r.cluster_id, r.cluster_size) for r in proximity_clusters(df).collect()}
     assert got[1] == got[2] == got[3] == (1, 3)
     assert 4 not in got
     assert all(got[10 + i] == (10, 20) for i in range(20))
+    assert all(got[100 + i] == (100, 40) for i in range(40))
 
 
 def test_haversine_known_distance(spark):

@@ -147,27 +147,47 @@ def nearest_target(points: DataFrame, targets: DataFrame, key: str = "ID",
                     pick.getField("d").alias("distance_km")))
 
 
+def _neighbourhood(side_km: float, reach: int) -> Column:
+    """The cells within ``reach`` steps of the point's cell on every axis, except its own."""
+    cell = _cell(side_km)
+    steps = range(-reach, reach + 1)
+    return F.array(*[F.array(cell[0] + a, cell[1] + b, cell[2] + c)
+                     for a in steps for b in steps for c in steps if (a, b, c) != (0, 0, 0)])
+
+
 def proximity_clusters(points: DataFrame, key: str = "ID", lat: str = "lat", lon: str = "lon",
                        radius_km: float = 0.025, max_rounds: int = 200) -> DataFrame:
     """Connected components of points linked within ``radius_km`` (great-circle).
 
     Returns (key, cluster_id = smallest key in the cluster, cluster_size) for
     clusters of two or more points.
+
+    Links never enumerate all pairs of a crowded place: points at one coordinate
+    join a star around that coordinate, and the grid cells are small enough
+    (side radius / sqrt(3)) that all points of one cell are within the radius,
+    so a cell's points join a star around the cell's lowest key.  Only points in
+    different nearby cells are compared pairwise.
     """
     spark = points.sparkSession
     checkpoint_root(spark)
+    side = radius_km / 3 ** 0.5 * (1 - 1e-6)
+    reach = int(radius_km // side) + 1
     pts = points.select(key, lat, lon)
     coords = (pts.groupBy(lat, lon).agg(F.min(key).alias("__node")))
     members = pts.join(coords, [lat, lon])  # each point -> its coordinate node (a star)
-    nodes = with_xyz(coords, lat, lon).select("__node", lat, lon, "__x", "__y", "__z")
-    a = nodes.select("__node", lat, lon, F.explode(_block(radius_km)).alias("__cell"))
+    nodes = with_xyz(coords, lat, lon).select("__node", lat, lon, "__x", "__y", "__z",
+                                             _cell(side).alias("__cell")).checkpoint(eager=True)
+    reps = nodes.groupBy("__cell").agg(F.min("__node").alias("__rep"))
+    star = (nodes.join(reps, "__cell").where(F.col("__node") != F.col("__rep"))
+            .select(F.col("__rep").alias("src"), F.col("__node").alias("dst")))
+    a = nodes.select("__node", lat, lon, F.explode(_neighbourhood(side, reach)).alias("__cell"))
     b = nodes.select(F.col("__node").alias("__other"), F.col(lat).alias("__olat"),
-                     F.col(lon).alias("__olon"), _cell(radius_km).alias("__cell"))
-    edges = (a.join(b, "__cell").where(F.col("__node") < F.col("__other"))
+                     F.col(lon).alias("__olon"), "__cell")
+    cross = (a.join(b, "__cell").where(F.col("__node") < F.col("__other"))
              .where(haversine_km(F.col(lat), F.col(lon), F.col("__olat"), F.col("__olon"))
                     <= F.lit(radius_km))
-             .select(F.col("__node").alias("src"), F.col("__other").alias("dst"))
-             .distinct().checkpoint(eager=True))
+             .select(F.col("__node").alias("src"), F.col("__other").alias("dst")))
+    edges = star.unionByName(cross).distinct().checkpoint(eager=True)
     labels = nodes.select(F.col("__node").alias("node"), F.col("__node").alias("label"))
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     for i in range(max_rounds):

@@ -27,3 +27,17 @@ def test_silver_build_has_no_single_partition_stage(spark, data_dir, scratch):
         plan = _plan(df)
         assert "SinglePartition" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_no_job_plans_a_cartesian_or_nested_loop_join(spark, data_dir):
+    from voltline.models import learn
+    from voltline.plans import checkins, insights, sites
+    from tests.test_reference_sql import CASES
+    root = os.path.join(data_dir, "sf0.001")
+    jobs = [job for _name, job, _sql in CASES]
+    jobs += [sites.duplicate_site_clusters, sites.column_profile, checkins.distinct_users_approx,
+             insights.power_percentiles_approx, learn.power_kw_imputation]
+    for job in jobs:
+        plan = _plan(job(spark, root))
+        assert "CartesianProduct" not in plan, job.__name__
+        assert "BroadcastNestedLoopJoin" not in plan, job.__name__

@@ -64,7 +64,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str):
-    """Read one input table from ``root``."""
+    """Read one input table from ``root``.
+
+    Jobs derive calendar fields (days, months, years) in UTC, so reading an
+    input pins the session time zone to UTC.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(root, name))
 
 

@@ -40,15 +40,29 @@ def with_xyz(df: DataFrame, lat: str, lon: str) -> DataFrame:
     return df.withColumn("__x", x).withColumn("__y", y).withColumn("__z", z)
 
 
+# Cell indices are packed into one long, 21 bits per axis (offset to be non-negative);
+# cells down to about 7 m keep every index of the sphere within range.
+_AXIS_BITS = 21
+_AXIS_OFFSET = 1 << (_AXIS_BITS - 1)
+
+
+def _axis(c: str, side_km: float) -> Column:
+    return F.floor(F.col(c) / F.lit(side_km)).cast("long")
+
+
+def _pack(x: Column, y: Column, z: Column) -> Column:
+    off = F.lit(_AXIS_OFFSET)
+    return (F.shiftleft(x + off, 2 * _AXIS_BITS) + F.shiftleft(y + off, _AXIS_BITS) + (z + off))
+
+
 def _cell(side_km: float) -> Column:
-    return F.array(*[F.floor(F.col(c) / F.lit(side_km)).cast("long")
-                     for c in ("__x", "__y", "__z")])
+    return _pack(*[_axis(c, side_km) for c in ("__x", "__y", "__z")])
 
 
 def _block(side_km: float) -> Column:
     """The 27 cells around the point's cell."""
-    cell = _cell(side_km)
-    return F.array(*[F.array(cell[0] + a, cell[1] + b, cell[2] + c) for a, b, c in NEIGHBOURS])
+    x, y, z = [_axis(c, side_km) for c in ("__x", "__y", "__z")]
+    return F.array(*[_pack(x + a, y + b, z + c) for a, b, c in NEIGHBOURS])
 
 
 def _guaranteed_arc(side_km: float) -> Column:
@@ -149,9 +163,9 @@ def nearest_target(points: DataFrame, targets: DataFrame, key: str = "ID",
 
 def _neighbourhood(side_km: float, reach: int) -> Column:
     """The cells within ``reach`` steps of the point's cell on every axis, except its own."""
-    cell = _cell(side_km)
+    x, y, z = [_axis(c, side_km) for c in ("__x", "__y", "__z")]
     steps = range(-reach, reach + 1)
-    return F.array(*[F.array(cell[0] + a, cell[1] + b, cell[2] + c)
+    return F.array(*[_pack(x + a, y + b, z + c)
                      for a in steps for b in steps for c in steps if (a, b, c) != (0, 0, 0)])
 
 

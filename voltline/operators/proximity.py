@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from voltline.operators.geo import EARTH_RADIUS_KM, haversine_km
 from voltline.session import checkpoint_root
 
-NEIGHBOURS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
-
 
 def _xyz(lat: Column, lon: Column) -> list[Column]:
     la, lo = F.radians(lat), F.radians(lon)
@@ -59,10 +57,24 @@ def _cell(side_km: float) -> Column:
     return _pack(*[_axis(c, side_km) for c in ("__x", "__y", "__z")])
 
 
+def _around(side_km: float, reach: int, include_self: bool) -> Column:
+    """Keys of the cells within ``reach`` steps on every axis.
+
+    The packed key is linear in each axis index (fields never carry), so a
+    neighbour is the cell's key plus a constant delta: one ``transform`` over a
+    constant array keeps the generated code small for any reach.
+    """
+    steps = range(-reach, reach + 1)
+    deltas = [(a << (2 * _AXIS_BITS)) + (b << _AXIS_BITS) + c
+              for a in steps for b in steps for c in steps
+              if include_self or (a, b, c) != (0, 0, 0)]
+    cell = _cell(side_km)
+    return F.transform(F.array(*[F.lit(d).cast("long") for d in deltas]), lambda d: cell + d)
+
+
 def _block(side_km: float) -> Column:
-    """The 27 cells around the point's cell."""
-    x, y, z = [_axis(c, side_km) for c in ("__x", "__y", "__z")]
-    return F.array(*[_pack(x + a, y + b, z + c) for a, b, c in NEIGHBOURS])
+    """The 27 cells around the point's cell (its own included)."""
+    return _around(side_km, 1, include_self=True)
 
 
 def _guaranteed_arc(side_km: float) -> Column:
@@ -163,10 +175,7 @@ def nearest_target(points: DataFrame, targets: DataFrame, key: str = "ID",
 
 def _neighbourhood(side_km: float, reach: int) -> Column:
     """The cells within ``reach`` steps of the point's cell on every axis, except its own."""
-    x, y, z = [_axis(c, side_km) for c in ("__x", "__y", "__z")]
-    steps = range(-reach, reach + 1)
-    return F.array(*[_pack(x + a, y + b, z + c)
-                     for a in steps for b in steps for c in steps if (a, b, c) != (0, 0, 0)])
+    return _around(side_km, reach, include_self=False)
 
 
 def proximity_clusters(points: DataFrame, key: str = "ID", lat: str = "lat", lon: str = "lon",

@@ -29,13 +29,15 @@ CASES = [
     ("column_profile", sites.column_profile, bronze_sql.COLUMN_PROFILE_SQL),
     ("sql_evse_ids", bronze.sql_evse_ids, bronze_sql.SQL_EVSE_IDS_SQL),
     ("sql_timezone", bronze.sql_timezone, bronze_sql.SQL_TIMEZONE_SQL),
+    ("sql_connector_ids", bronze.sql_connector_ids, bronze_sql.SQL_CONNECTOR_IDS_SQL),
 ]
 CASES += [(n, getattr(sites, n), getattr(sites_sql, n.upper() + "_SQL")) for n in (
     "latest_site_state", "charger_density_grid", "connectors_by_type", "operator_site_counts",
     "operator_title_duplicates", "sites_without_connectors", "usage_type_mix",
     "late_landing_report", "repeated_rows_report", "snapshot_validation", "status_transitions",
     "operator_changes", "location_change_log", "connector_changes", "scd2_location_history",
-    "run_delta_summary", "surrogate_key", "timezone_lookup", "merge_upsert", "nearest_dc_site")]
+    "run_delta_summary", "surrogate_key", "timezone_lookup", "merge_upsert", "nearest_dc_site",
+    "duplicate_site_clusters")]
 CASES += [(n, getattr(checkins, n), getattr(checkins_sql, n.upper() + "_SQL")) for n in (
     "checkin_dedupe", "site_reliability", "operator_reliability", "orphan_checkins",
     "checkin_asof_site_status", "negative_keywords")]

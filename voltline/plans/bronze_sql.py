@@ -84,3 +84,18 @@ COLUMN_PROFILE_SQL = "WITH flat AS (" + FLATTEN_NESTED_SQL + ")\n" + "\nUNION AL
     f"SELECT '{name}' AS column_name, count(*) AS rows, count({name}) AS non_null, "
     f"count(DISTINCT {name}) AS distinct_non_null FROM flat"
     for name, _path in _FLAT_COLUMNS)
+
+# Per-site ordinal of flattened rows: plug ID, fetch time, run, then every other
+# column, nulls first (a total order, so only identical rows tie).
+_ORDINAL_ORDER = ", ".join(
+    f"{name} NULLS FIRST" for name in
+    ["Connections_ID", "fetched_at", "fetch_id"]
+    + [n for n, _ in _FLAT_COLUMNS if n not in ("ID", "Connections_ID", "fetched_at", "fetch_id")])
+
+SQL_CONNECTOR_IDS_SQL = ("WITH flat AS (" + FLATTEN_NESTED_SQL + "), b AS (\n"
+                         "  SELECT ID, Connections_ID, UUID,\n"
+                         "    row_number() OVER (PARTITION BY ID ORDER BY " + _ORDINAL_ORDER
+                         + ") AS n\n  FROM flat\n)\n"
+                         "SELECT ID, Connections_ID, CAST(n AS INTEGER) AS Connections_num_of_points,\n"
+                         "  CASE WHEN UUID IS NULL THEN NULL ELSE [UUID || '-' || CAST(n AS VARCHAR)] END\n"
+                         "    AS connector_ids\nFROM b")

@@ -290,3 +290,19 @@ NEAREST_DC_SITE_SQL = f"""WITH {_VALID_LATEST}, dc AS (
   QUALIFY row_number() OVER (PARTITION BY v.ID ORDER BY distance_km, d.ID) = 1
 )
 SELECT v.ID, pairs.nearest_id, pairs.distance_km FROM v LEFT JOIN pairs USING (ID)"""
+
+# Brute-force links, then connected components by recursive label spreading.
+DUPLICATE_SITE_CLUSTERS_SQL = f"""WITH RECURSIVE {_VALID_LATEST}, links AS (
+  SELECT v.ID AS src, d.ID AS dst FROM v JOIN v d ON d.ID <> v.ID
+    AND abs(d.lat - v.lat) < 0.001
+    AND {_HAVERSINE} <= 0.025
+), reach(node, label) AS (
+  SELECT ID, ID FROM v
+  UNION
+  SELECT l.dst, r.label FROM reach r JOIN links l ON l.src = r.node
+), comp AS (
+  SELECT node AS ID, min(label) AS cluster_id FROM reach GROUP BY node
+), sized AS (
+  SELECT ID, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
+)
+SELECT ID, cluster_id, cluster_size FROM sized WHERE cluster_size >= 2"""

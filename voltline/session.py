@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,7 +40,11 @@ def build_session(master: str | None = None, app_name: str = "voltline",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, registering a local one if unset."""
+    """Return the shared checkpoint folder.
+
+    Only a session on a ``local`` master may go without the setting; it gets a fresh
+    local folder.  On a cluster executors could not see each other's files there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -48,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="voltline-")
     sc.setCheckpointDir(configured)
     return configured.removeprefix("file:")
@@ -58,6 +64,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "voltline", *parts, uuid.uuid4().hex)
 
 
+def saved(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+    """Write a frame to the shared work folder and read it back, so that later steps
+    start from files that outlive any executor instead of repeating the work."""
+    path = work_path(spark, "steps", name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     """Path of a named input table (one Parquet file or folder per table)."""
     return os.path.join(root, f"{name}.parquet")

@@ -147,7 +147,7 @@ def near_duplicates(frame: DataFrame, size: int = 5, percent: int = PERCENT, key
 
     links = saved(spark, confirmed(member.where("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(),
                                    sets, percent), "links")
-    links = links.unionByName(saved(spark, confirmed(_open_pairs(member, sets, links, percent), sets, percent), "links"))
+    links = links.unionByName(saved(spark, _open_links(member, sets, links, percent), "links"))
     groups = connected_components(links).withColumnRenamed("id", "first_id")
     classes = classes.join(groups, "first_id", "left").select(
         *same, F.coalesce("component", "first_id").alias("class_id"))
@@ -155,8 +155,12 @@ def near_duplicates(frame: DataFrame, size: int = 5, percent: int = PERCENT, key
     return found.select(key, "n_shingles", F.when(F.col(key).isNotNull(), F.coalesce("class_id", key)).alias("component_id"))
 
 
-def _open_pairs(member: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket, are not connected yet and could still be similar enough."""
+def _open_links(member: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Links between documents that share a bucket and are not connected yet.
+
+    The full sets are compared inside the join, in the first bucket that a pair shares, so
+    only links leave it, however large the bucket.
+    """
     spark = member.sparkSession
     group = connected_components(links)
     labelled = member.join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -172,12 +176,17 @@ def _open_pairs(member: DataFrame, sets: DataFrame, links: DataFrame, percent: i
     hubs = rest.where("id = hub").select("bucket", F.col("component").alias("main"))
     live = rest.join(smallest, "bucket").join(hubs, "bucket").where(
         similar(F.col("core"), F.col("n"), F.greatest("least", "core"), percent))
-    live = saved(spark, live.select("bucket", "id", "n", "core", "component", "main"), "live")
-    apart = live.where("component != main").select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "core", "component")))
-    core = F.least("core", "core_a")
-    pairs = apart.join(live, "bucket").where(
-        (F.col("component") != F.col("component_a")) & similar(core, F.col("n"), F.col("n_a"), percent))
-    return pairs.select(F.least("id", "id_a").alias("a"), F.greatest("id", "id_a").alias("b")).distinct()
+    live = live.groupBy("id").agg(F.collect_set("bucket").alias("buckets"), F.first("component").alias("component"),
+                                  F.first("n").alias("n"), F.first("core").alias("core"), F.collect_set(
+                                      F.when(F.col("component") != F.col("main"), F.col("bucket"))).alias("apart"))
+    live = saved(spark, live.join(sets.dropDuplicates(["id"]), "id"), "live")
+    one = live.select(F.explode("apart").alias("bucket"), *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "core", "component", "apart", "elements")))
+    two = live.select(F.explode("buckets").alias("bucket"), "id", "n", "core", "component", "buckets", "elements")
+    once = F.array_min(F.array_intersect("apart_a", "buckets")) == F.col("bucket")
+    found = one.join(two, "bucket").where(
+        (F.col("component") != F.col("component_a")) & similar(F.least("core", "core_a"), F.col("n"), F.col("n_a"), percent)
+        & once & similar(F.size(F.array_intersect("elements", "elements_a")), F.col("n"), F.col("n_a"), percent))
+    return found.select(F.least("id", "id_a").alias("a"), F.greatest("id", "id_a").alias("b")).distinct()
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,6 @@ without any letters.  Letters set apart by single blanks are read as one word.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +34,7 @@ POWER = 4
 SPAN = 5
 WINDOW = 24
 LANDMARKS = 96
-TRAINING_ROWS = 2_000
+TRAINING_ROWS = 1_200
 CACHE_WORDS = 600_000
 #: Letters a-z are 1-26; the second bytes of accented letters share 27-31; others are gaps.
 _CODE = np.zeros(256, dtype=np.int64)
@@ -163,52 +162,43 @@ def joined_letters(text: str) -> str:
     return _SPACED.sub(lambda m: m.group().replace(" ", ""), text)
 
 
-def _document_words(texts: list[str | None]) -> list[set[bytes]]:
-    return [set(joined_letters(t or "").encode().lower().split()) for t in texts]
-
-
 def train(texts: list[str | None], labels: list[int], landmarks: int = LANDMARKS, seed: int = 5) -> ToxicityModel:
     """Learn from labelled texts.
 
     The words that set toxic texts apart from clean ones are the toxic examples; the
-    clean texts' words are the others, with those most like toxic words added in a second
-    round.  Without examples of both kinds every text gets a score below one half.
+    clean texts' words are the others, with those most like toxic words added in later
+    rounds.  Without examples of both kinds every text gets a score below one half.
     """
-    docs, y = _document_words(texts), np.array(labels)
-    toxic = Counter(w for d, t in zip(docs, y) if t for w in d)
-    clean = Counter(w for d, t in zip(docs, y) if not t for w in d)
+    number: dict[bytes, int] = {}
+    docs = [np.array([number.setdefault(w, len(number)) for w in {*joined_letters(t or "").encode().lower().split()}], dtype=np.int32)
+            for t in texts]
+    words, y = list(number), np.array(labels, dtype=int)
+    count = lambda kind: np.bincount(np.concatenate([np.empty(0, np.int32), *(d for d, t in zip(docs, y) if t == kind)]), minlength=len(words))
+    toxic, clean = count(1), count(0)
     n_toxic, n_clean = max(1, int(y.sum())), max(1, int((1 - y).sum()))
     # A word must be in so many toxic texts that chance would not have put any word there.
-    chance = np.log(len(toxic | clean) + 1) + 1
-    least = max(3.0, chance / np.log((n_toxic + n_clean) / n_toxic))
-    lift = {w: np.log((c + 0.1) / n_toxic) - np.log((clean[w] + 0.5) / n_clean) for w, c in toxic.items()
-            if c >= least and clean[w] * n_toxic * 10 < c * n_clean}
-    typical = sorted(lift, key=lambda w: (-lift[w] * np.sqrt(toxic[w]), w))
-    others = [w for w, _ in sorted(clean.items(), key=lambda x: (-x[1], x[0])) if w not in lift]
+    least = max(3.0, (np.log(len(words) + 1) + 1) / np.log((n_toxic + n_clean) / n_toxic))
+    telling = (toxic >= least) & (clean * n_toxic * 10 < toxic * n_clean)
+    lift = np.log((toxic + 0.1) / n_toxic) - np.log((clean + 0.5) / n_clean)
+    typical = sorted(np.flatnonzero(telling).tolist(), key=lambda w: (-lift[w] * np.sqrt(toxic[w]), words[w]))[:4000]
+    others = sorted(np.flatnonzero((clean > 0) & ~telling).tolist(), key=lambda w: (-clean[w], words[w]))
     if not typical or not others:
         return ToxicityModel(None, np.array([-1.0]), 0.0)
-    kernel = WordKernel(typical[:landmarks * 3 // 4] + others[:landmarks // 4])
-    rng = np.random.default_rng(seed)
-    sample = [others[i] for i in np.unique(np.r_[np.arange(min(2000, len(others))), rng.integers(0, len(others), 6000)])]
-    positive = typical[:4000]
-    support = np.array([float(toxic[w]) for w in positive])
-    every = kernel(others)
+    kernel = WordKernel([words[w] for w in typical[:landmarks * 3 // 4] + others[:landmarks // 4]])
     # Nyström description: kernel values times the inverse root of the landmarks' own kernel matrix.
     value, vector = np.linalg.eigh(kernel(kernel.landmarks).astype(float))
     root = vector * np.where(value > 1e-4, np.maximum(value, 1e-4) ** -0.5, 0) @ vector.T
-    for _ in range(3):
-        words = positive + sample
-        side = np.r_[np.ones(len(positive)), -np.ones(len(sample))]
-        weight = np.r_[support * (len(sample) / support.sum()), np.ones(len(sample))]
-        beta = _hinge(kernel(words) @ root, side, weight)
-        beta = np.r_[root @ beta[:-1], beta[-1]]
-        close = np.argsort(-(every @ beta[:-1]))[:1000]
-        sample = sorted({*sample, *(others[i] for i in close)})
-    model = ToxicityModel(kernel, beta, 0.0)
-    margin = {w: m for w, m in zip(others, (every @ beta[:-1] + beta[-1]).tolist())}
-    rest = [w for w in toxic if w not in margin]
-    margin.update(zip(rest, model.margins(rest).tolist()))
-    top = np.array([max((margin[w] for w in d), default=beta[-1]) for d in docs])
+    rng = np.random.default_rng(seed)
+    sample = {*others[:2000], *(others[i] for i in rng.integers(0, len(others), 6000))}
+    for _ in range(2):
+        negative = sorted(sample)
+        side = np.r_[np.ones(len(typical)), -np.ones(len(negative))]
+        weight = np.r_[toxic[typical] * (len(negative) / toxic[typical].sum()), np.ones(len(negative))]
+        beta = _hinge(kernel([words[w] for w in typical + negative]) @ root, side, weight)
+        model = ToxicityModel(kernel, np.r_[root @ beta[:-1], beta[-1]], 0.0)
+        margin = np.concatenate([model.margins(words[i:i + 20_000]) for i in range(0, len(words), 20_000)])
+        sample.update(sorted(others, key=lambda w: -margin[w])[:1000])
+    top = np.array([margin[d].max(initial=model.beta[-1]) for d in docs])
     # Of the cuts inside the margin, the one with the fewest errors; a clean text rejected counts twice.
     cuts = np.linspace(0, 0.95, 20)
     wrong = np.array([(y * (top < c)).sum() + 2 * ((1 - y) * (top >= c)).sum() for c in cuts])

@@ -138,7 +138,7 @@ def identify(frame: DataFrame, profiles: Profiles | None, text: str = "text") ->
                     off = model.distances(entries)
                     best = int(off.argmin())
                     names.append(model.names[best])
-                    rest = np.delete(off, best).min(initial=np.inf)
+                    rest = np.delete(off, best).astype(float).min(initial=np.inf)
                     scores.append(1.0 - off[best] / rest if rest else 0.0)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],

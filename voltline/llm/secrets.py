@@ -59,7 +59,7 @@ class SecretModel:
         long = [self.score(s) for s in ordinary if len(s) >= MIN_RUN]
         secret = [self.score(s) for s in random]
         top = max(long, default=0.0)
-        self.threshold = max(0.25, (top + float(np.median(secret))) / 2 if secret else top)
+        self.threshold = max(0.25, max(top, (top + float(np.quantile(secret, 0.05))) / 2) if secret else top)
 
     def score(self, run: bytes) -> float:
         """Mean log-likelihood ratio per character."""

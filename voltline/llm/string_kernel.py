@@ -35,7 +35,7 @@ SPAN = 5
 WINDOW = 24
 LANDMARKS = 96
 TRAINING_ROWS = 1_200
-CACHE_WORDS = 600_000
+CACHE_WORDS = 100_000
 #: Letters a-z are 1-26; the second bytes of accented letters share 27-31; others are gaps.
 _CODE = np.zeros(256, dtype=np.int64)
 _CODE[97:123] = np.arange(1, 27)
@@ -226,8 +226,8 @@ def score_toxicity(frame: DataFrame, model: ToxicityModel, text: str = "text") -
             column = batch.column(at)
             spaced = pc.match_substring_regex(column, r"(^|\s)\pL \pL \pL(\s|$)").fill_null(False)
             if spaced.true_count:
-                column = pa.array([joined_letters(t) if s else t for t, s in zip(column.to_pylist(), spaced.to_pylist())],
-                                  pa.string())
+                column = pc.replace_with_mask(column, spaced, pa.array(
+                    [joined_letters(t) for t in column.filter(spaced).to_pylist()], column.type))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.scores(column))],
                                              [*batch.schema.names, "toxicity"])
 

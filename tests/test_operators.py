@@ -164,3 +164,27 @@ def test_clusters_chain_transitively_and_group_shared_points(spark):
 def test_haversine_known_distance(spark):
     d = spark.range(1).select(haversine_km(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(1.0))).first()[0]
     assert d == pytest.approx(2 * math.pi * 6371.0088 / 360, rel=1e-9)
+
+
+def test_long_chain_is_one_cluster(spark):
+    """300 sites, each within reach of the next only."""
+    rows = [(i, 40.0 + i * 0.0002, -75.0) for i in range(300)]
+    df = spark.createDataFrame(rows, "ID long, lat double, lon double")
+    got = proximity_clusters(df).collect()
+    assert len(got) == 300 and {(r.cluster_id, r.cluster_size) for r in got} == {(0, 300)}
+
+
+def test_whole_load_replaces_what_it_no_longer_delivers(spark):
+    from voltline.operators.upsert import merge_frames
+    old = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    new = spark.createDataFrame([(1, "b")], "k long, v string")
+    assert [tuple(r) for r in merge_frames(old, new, "k", drop_missing=True).collect()] == [(1, "b")]
+    assert merge_frames(old, new, "k").count() == 2
+
+
+def test_ids_beyond_int_stop_the_job(spark):
+    from voltline.functions.columns import int_id
+    df = spark.createDataFrame([(1,), (None,)], "id long")
+    assert [r[0] for r in df.select(int_id("id")).collect()] == [1, None]
+    with pytest.raises(Exception, match="beyond the INT range"):
+        spark.createDataFrame([(2**31,)], "id long").select(int_id("id")).collect()

@@ -84,6 +84,14 @@ def int_or_null(c) -> Column:
     return _col(c).try_cast("int")
 
 
+def int_id(c) -> Column:
+    """BIGINT id -> INT; an id that does not fit stops the job, as its rows would be lost."""
+    c = _col(c)
+    return F.when(c.isNotNull() & c.try_cast("int").isNull(),
+                  F.raise_error(F.concat(F.lit("id beyond the INT range: "), c.cast("string"))).cast("int")) \
+        .otherwise(c.try_cast("int"))
+
+
 def audit_timestamp(run_ts: str | None) -> Column:
     """The run's timestamp: a fixed UTC instant when given, else the query time."""
     if run_ts is None:

@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltline.operators.components import connected_components
 from voltline.operators.geo import EARTH_RADIUS_KM, haversine_km
 from voltline.session import checkpoint_root
 
@@ -179,7 +180,7 @@ def _neighbourhood(side_km: float, reach: int) -> Column:
 
 
 def proximity_clusters(points: DataFrame, key: str = "ID", lat: str = "lat", lon: str = "lon",
-                       radius_km: float = 0.025, max_rounds: int = 200) -> DataFrame:
+                       radius_km: float = 0.025) -> DataFrame:
     """Connected components of points linked within ``radius_km`` (great-circle).
 
     Returns (key, cluster_id = smallest key in the cluster, cluster_size) for
@@ -211,21 +212,9 @@ def proximity_clusters(points: DataFrame, key: str = "ID", lat: str = "lat", lon
                     <= F.lit(radius_km))
              .select(F.col("__node").alias("src"), F.col("__other").alias("dst")))
     edges = star.unionByName(cross).distinct().checkpoint(eager=True)
-    labels = nodes.select(F.col("__node").alias("node"), F.col("__node").alias("label"))
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    for i in range(max_rounds):
-        proposals = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                     .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("cand")))
-        new = (labels.join(proposals, "node", "left")
-               .select("node", F.least("label", F.coalesce("cand", "label")).alias("label"))
-               .checkpoint(eager=True))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("cluster labels did not converge")
+    groups = connected_components(edges, "src", "dst")
+    labels = nodes.select(F.col("__node").alias("node")).join(groups.withColumnRenamed("id", "node"), "node", "left") \
+        .select("node", F.coalesce("component", "node").alias("label"))
     out = members.join(labels.withColumnRenamed("node", "__node"), "__node") \
         .select(key, F.col("label").alias("cluster_id"))
     sizes = out.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -36,9 +36,11 @@ def check_unique_keys(source: DataFrame, key: str) -> None:
 
 def merge_frames(target: DataFrame, source: DataFrame, key: str,
                  preserve: Sequence[str] = (), origin_col: str | None = None,
-                 check_keys: bool = True) -> DataFrame:
+                 check_keys: bool = True, drop_missing: bool = False) -> DataFrame:
     """Upsert ``source`` into ``target`` on ``key``; returns the merged rows.
 
+    ``drop_missing`` removes target rows that ``source`` no longer has.
+
     Columns follow ``target``'s order; ``preserve`` columns keep the target value
     on update (e.g. ``created``).  ``origin_col`` adds 'source'/'target'.
     """
@@ -58,7 +60,7 @@ def merge_frames(target: DataFrame, source: DataFrame, key: str,
         out.append(pick.alias(c))
     if origin_col:
         out.append(F.when(from_source, F.lit("source")).otherwise(F.lit("target")).alias(origin_col))
-    return j.select(*out)
+    return (j.where(from_source) if drop_missing else j).select(*out)
 
 
 def write_version(df: DataFrame, folder: str) -> str:
@@ -75,7 +77,8 @@ def repoint_table(spark: SparkSession, table: str, path: str) -> None:
 
 
 def upsert_table(spark: SparkSession, table: str, source: DataFrame, key: str,
-                 preserve: Sequence[str] = (), check_keys: bool = True) -> DataFrame:
+                 preserve: Sequence[str] = (), check_keys: bool = True,
+                 drop_missing: bool = False) -> DataFrame:
     """MERGE ``source`` into catalog table ``table`` on ``key``; returns the new table.
 
     ``check_keys=False`` skips the duplicate-key check for sources whose keys are
@@ -83,7 +86,7 @@ def upsert_table(spark: SparkSession, table: str, source: DataFrame, key: str,
     """
     target = spark.table(table)
     merged = merge_frames(target, source.select(*target.columns), key, preserve,
-                          check_keys=check_keys)
+                          check_keys=check_keys, drop_missing=drop_missing)
     path = write_version(merged, table.replace(".", "/"))
     repoint_table(spark, table, path)
     return spark.table(table)

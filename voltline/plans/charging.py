@@ -49,6 +49,9 @@ def store_silver(spark: SparkSession, t: SilverTables, namespace: str = SILVER_N
                  which: tuple[str, ...] = ("locations", "evses", "connectors")) -> SilverTables:
     """Create the namespace and typed tables if missing, then upsert each table on its key.
 
+    A load is a whole landing with ids numbered anew, so rows that it does not
+    deliver leave the tables; otherwise old ids would point at other sites.
+
     Null keys are dropped before the upsert (a null key would never match and
     would be inserted again on every run).
     """
@@ -59,7 +62,7 @@ def store_silver(spark: SparkSession, t: SilverTables, namespace: str = SILVER_N
         create_typed_table(spark, table, schema)
         if attr in which:
             source = getattr(t, attr).where(F.col(key).isNotNull())
-            upsert_table(spark, table, source, key, check_keys=False)
+            upsert_table(spark, table, source, key, check_keys=False, drop_missing=True)
         out[attr] = spark.table(table)
     return SilverTables(**out)
 

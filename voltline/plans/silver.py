@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltline.functions.columns import (address_concat, audit_timestamp, int_or_null,
+from voltline.functions.columns import (address_concat, audit_timestamp, int_id, int_or_null,
                                         planned_date, power_decimal, status_class)
 from voltline.operators.geo import attach_zone
 from voltline.operators.keys import LATEST_ORDER, dense_ids, first_per_key, latest_per_key
@@ -81,7 +81,7 @@ def location_projection(keyed: DataFrame, run_ts: str | None, source_label: str)
     """Map keyed site rows to the typed location columns (``created`` kept if present)."""
     ts = audit_timestamp(run_ts)
     return conform(keyed.select(
-        int_or_null("location_id").alias("location_id"),
+        int_id("location_id").alias("location_id"),
         F.col("UUID").alias("source_location_id"),
         F.lit("PUBLIC").alias("location_type"),
         "name", "country_code", "address", "city", "county", "postal_code",
@@ -116,7 +116,7 @@ def evse_projection(rows: DataFrame, run_ts: str | None, source_label: str) -> D
     """Map numbered charge points to the typed EVSE columns."""
     ts = audit_timestamp(run_ts)
     return conform(rows.select(
-        int_or_null("evse_id").alias("evse_id"), int_or_null("location_id").alias("location_id"),
+        int_id("evse_id").alias("evse_id"), int_id("location_id").alias("location_id"),
         F.lit(source_label).alias("source"), "source_evse_id", "latitude", "longitude",
         _created(rows, ts).alias("created"), ts.alias("modified"), ts.alias("processed"),
     ), EVSE_SCHEMA)
@@ -138,7 +138,7 @@ def connector_projection(rows: DataFrame, run_ts: str | None, source_label: str)
     ts = audit_timestamp(run_ts)
     c = F.col("conn")
     return conform(rows.select(
-        "connector_id", int_or_null("evse_id").alias("evse_id"),
+        "connector_id", int_id("evse_id").alias("evse_id"),
         F.lit(source_label).alias("source"),
         connector_source_id("UUID", "k").alias("source_connector_id"),
         c.getField("ConnectionType").getField("Title").alias("connector_type"),

@@ -120,6 +120,7 @@ def power_pipeline() -> Pipeline:
 
 
 def plausible_power():
+    """Ratings fit to learn from; the others are kept as they are, but teach nothing."""
     return F.col("power_kw").isNotNull() & (F.col("power_kw") > 0) & (F.col("power_kw") < 1000)
 
 
@@ -137,5 +138,5 @@ def power_kw_imputation(spark: SparkSession, root: str) -> DataFrame:
     scored = model.transform(plugs)
     return scored.select(
         "ID", "connection_id", "power_kw", F.col("prediction").alias("predicted_kw"),
-        F.when(plausible_power(), F.col("power_kw")).otherwise(F.col("prediction")).alias("filled_kw"),
-        (~plausible_power()).alias("imputed"))
+        F.coalesce("power_kw", "prediction").alias("filled_kw"),
+        F.col("power_kw").isNull().alias("imputed"))

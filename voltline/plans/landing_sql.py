@@ -45,5 +45,4 @@ BODY_FIELD_COVERAGE_SQL = f"""WITH {_CLASSIFIED}, e AS (
 SELECT field, count(*) FILTER (WHERE json_type(rec, '$."' || field || '"') <> 'NULL')
     AS records_with_field,
   (SELECT count(*) FROM e) AS records_total
-FROM k GROUP BY field
-HAVING count(*) FILTER (WHERE json_type(rec, '$."' || field || '"') <> 'NULL') > 0"""
+FROM k GROUP BY field"""

@@ -201,7 +201,8 @@ def repeated_rows_report(spark: SparkSession, root: str) -> DataFrame:
 
 # --- validation -------------------------------------------------------------------
 
-_TIME = r"(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?"
+_HOUR, _SIXTY = "([01][0-9]|2[0-3])", "[0-5][0-9]"
+_TIME = rf"(T{_HOUR}:{_SIXTY}(:{_SIXTY}(\.[0-9]+)?)?(Z|[+-]{_HOUR}:?{_SIXTY})?)?"
 DATE_PLANNED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME + "$"
 
 

@@ -107,7 +107,7 @@ UNION ALL SELECT ID, fetch_id, 'points_negative' FROM r WHERE NumberOfPoints < 0
 UNION ALL SELECT ID, fetch_id, 'date_planned_invalid' FROM r
   WHERE DatePlanned IS NOT NULL AND NOT coalesce(
     regexp_full_match(DatePlanned,
-      '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})?)?')
+      '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\\.[0-9]+)?)?(Z|[+-]([01][0-9]|2[0-3]):?[0-5][0-9])?)?')
     AND try_strptime(substr(DatePlanned, 1, 10), '%Y-%m-%d') IS NOT NULL, false)
 UNION ALL SELECT ID, fetch_id, 'power_range' FROM r
   WHERE len(list_filter(Connections, lambda x: x.PowerKW < 0 OR x.PowerKW >= 100000)) > 0

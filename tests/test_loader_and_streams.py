@@ -5,6 +5,7 @@ from __future__ import annotations
 import copy
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures as fx
@@ -12,6 +13,7 @@ from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 from voltline.plans.loader import SilverLoader, load_with_interruptions
 from voltline.plans.loader_sql import SILVER_UPSERT_BATCHES_SQL
 from voltline.streaming import checkins as cs
+from voltline.streaming.silver import TS_FORMAT, load_available_runs, read_landed_runs, take_batch
 
 
 def _runs(spark, data_dir, folder):
@@ -63,6 +65,24 @@ def test_restart_drill_equals_uninterrupted_load(spark, data_dir, scratch):
     assert problem_free(rows_of_spark(out), _expected(spark, snaps, zones, scratch))
 
 
+def test_a_run_split_over_micro_batches_is_applied_whole(spark, data_dir, scratch):
+    snaps, zones = _runs(spark, data_dir, scratch), fx.zones(spark)
+    inbox, ckpt = os.path.join(scratch, "inbox"), os.path.join(scratch, "ckpt")
+    loader = SilverLoader(spark, zones, os.path.join(scratch, "state"), "test_split")
+    parts = ["fetch_id = 1 AND UUID = 'C'", "fetch_id = 1 AND UUID <> 'C'", "fetch_id = 2", "fetch_id = 3"]
+    for delivered in (parts[:3], parts[3:]):
+        for part in delivered:
+            snaps.where(part).coalesce(1).write.option("ignoreNullFields", "false").option(
+                "timestampFormat", TS_FORMAT).json(os.path.join(inbox, f"part-{parts.index(part)}"))
+        out = load_available_runs(read_landed_runs(spark, inbox, snaps.schema, 1), loader, ckpt)
+    assert loader.applied_runs() == {1, 2, 3}
+    assert problem_free(rows_of_spark(out), _expected(spark, snaps, zones, scratch))
+    take_batch(loader, snaps.where("fetch_id = 2"))  # a repeated micro-batch changes nothing
+    assert len(loader.manifests()) == 3
+    with pytest.raises(ValueError, match="run 2"):
+        take_batch(loader, snaps.where("fetch_id = 2 AND UUID = 'D'").withColumn("ID", F.lit(77).cast(snaps.schema["ID"].dataType)))
+
+
 def _checkin_rows():
     # Made-up check-ins: a repeat delivered in a later file, a late event, a null time.
     ts = "2024-01-{:02d} 10:00:00"

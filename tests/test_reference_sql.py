@@ -8,7 +8,8 @@ import pytest
 
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 from voltline.plans import (bronze, bronze_sql, charging, charging_sql, checkins, checkins_sql,
-                            insights, insights_sql, landing, landing_sql, sites, sites_sql)
+                            insights, insights_sql, landing, landing_sql, network, network_sql, sites,
+                            sites_sql)
 
 CASES = [
     ("silver_locations", charging.silver_locations, charging_sql.SILVER_LOCATIONS_SQL),
@@ -48,6 +49,9 @@ CASES += [(n, getattr(insights, n), getattr(insights_sql, n.upper() + "_SQL")) f
     "operator_share_by_state", "top_operators_by_state", "counts_rollup", "current_type_pivot",
     "cumulative_stations_by_month", "commissioned_yoy_by_state", "power_stats_by_connector_type",
     "power_capacity_by_state", "connectors_per_site_histogram", "sites_by_timezone")]
+CASES += [(n, getattr(network, n), getattr(network_sql, n.upper() + "_SQL")) for n in (
+    "address_standardization", "network_growth", "operator_availability_monthly",
+    "connector_uptime_daily", "operator_coverage_gaps", "silver_evse_history")]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

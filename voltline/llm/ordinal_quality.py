@@ -64,13 +64,20 @@ class GradeModel:
         above = np.array([(grades > g).mean() if len(grades) else 0.5 for g in range(levels - 1)])
         above = np.clip(above, 0.01, 0.99)
         self.cuts = np.maximum.accumulate(np.log((1 - above) / above))
-        parts = [(r + i, f, v) for i, _, r, f, v in features(column)] if len(grades) else []
-        if not parts:
+        if not len(grades):
             return
-        row, feature, value = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(row, kind="stable")
-        row, feature, value = row[order], feature[order], value[order]
-        bounds = np.searchsorted(row, np.arange(len(grades) + 1))
+        # All texts' features lie in two flat arrays of four bytes an entry, sorted run by run.
+        sizes, parts, values = [], [], []
+        for i, j, row, feature, value in features(column):
+            order = np.argsort(row, kind="stable")
+            sizes.append(np.bincount(row, minlength=j - i))
+            parts.append(feature[order].astype(np.int32))
+            values.append(value[order].astype(np.float32))
+        bounds = np.r_[0, np.cumsum(np.concatenate(sizes))]
+        feature = np.concatenate(parts)
+        del parts
+        value = np.concatenate(values)
+        del values
         seen, seen_cuts, rng = np.full(len(self.weights), 1e-6), np.full(levels - 1, 1e-6), np.random.default_rng(seed)
         for _ in range(passes):
             for batch in np.array_split(rng.permutation(len(grades)), -(-len(grades) // 32)):

@@ -45,6 +45,23 @@ CHECKIN_COLUMNS = ["checkin_id", "poi_id", "connection_id", "user_ref", "comment
                    "checkin_status", "is_positive", "rating", "comment", "created_at",
                    "received_at"]
 
+#: A site record as the API delivers it.
+SITE_RECORD = """ID BIGINT, UUID STRING, DataProviderID BIGINT,
+OperatorInfo STRUCT<ID: BIGINT, Title: STRING, WebsiteURL: STRING, IsPrivateIndividual: BOOLEAN>,
+UsageType STRUCT<ID: BIGINT, Title: STRING, IsPayAtLocation: BOOLEAN, IsMembershipRequired: BOOLEAN>,
+UsageCost STRING,
+AddressInfo STRUCT<ID: BIGINT, Title: STRING, AddressLine1: STRING, AddressLine2: STRING, Town: STRING,
+  StateOrProvince: STRING, Postcode: STRING, Country: STRUCT<ID: BIGINT, ISOCode: STRING, Title: STRING>,
+  Latitude: DOUBLE, Longitude: DOUBLE, AccessComments: STRING>,
+Connections ARRAY<STRUCT<ID: BIGINT, ConnectionTypeID: BIGINT,
+  ConnectionType: STRUCT<ID: BIGINT, Title: STRING, FormalName: STRING>, CurrentTypeID: BIGINT,
+  CurrentType: STRUCT<ID: BIGINT, Title: STRING>, Level: STRUCT<ID: BIGINT, Title: STRING, IsFastChargeCapable: BOOLEAN>,
+  StatusType: STRUCT<ID: BIGINT, Title: STRING, IsOperational: BOOLEAN>, Amps: BIGINT, Voltage: BIGINT,
+  PowerKW: DOUBLE, Quantity: BIGINT, Comments: STRING>>,
+NumberOfPoints BIGINT, GeneralComments STRING, DatePlanned STRING, DateLastConfirmed STRING,
+StatusType STRUCT<ID: BIGINT, Title: STRING, IsOperational: BOOLEAN>, DateLastStatusUpdate STRING,
+DateCreated STRING, IsRecentlyVerified BOOLEAN"""
+
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select ``schema``'s columns in order, cast to its types; missing ones are typed nulls.

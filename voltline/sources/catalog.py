@@ -24,16 +24,20 @@ def create_typed_table(spark: SparkSession, table: str, schema: StructType) -> N
               f"LOCATION '{path}'")
 
 
-def table_overwrite(df: DataFrame, table: str) -> DataFrame:
-    """Replace a table's contents: write a fresh folder, then point the table at it."""
+def table_overwrite(df: DataFrame, table: str, source: str = "parquet", **options: str) -> DataFrame:
+    """Replace a table's contents: write a fresh folder, then point the table at it.
+
+    A failed write leaves the table as it was.  ``source`` is the file format and
+    ``options`` are those of its reader and writer.
+    """
     spark = df.sparkSession
     path = work_path(spark, "tables", table.replace(".", "/"))
-    df.write.mode("errorifexists").parquet(path)
+    df.write.format(source).options(**options).mode("errorifexists").save(path)
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {table}")
     else:
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        spark.catalog.createTable(table, path, source, df.schema, **options)
     return spark.table(table)
 
 

@@ -4,7 +4,9 @@ Three patterns find assignments (``password=...``), access keys and long
 hexadecimal strings.  Beside them, two character-level Markov models, one of random
 strings and one of ordinary identifiers, judge every long unbroken run of key
 characters: a run whose log-likelihood ratio per character is above a threshold
-learned from the samples is a finding of kind ``random``.
+learned from the samples is a finding of kind ``random``.  Long runs in the sampled
+texts may be keys themselves, so they carry no label: a first model, which has only seen
+strings too short for a key, decides which of them are ordinary.
 
 Spans count characters (code points), with an exclusive end.  A null text has none.
 """
@@ -12,6 +14,7 @@ Spans count characters (code points), with an exclusive end.  A null text has no
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,6 +34,7 @@ MIN_RUN = 16
 _ASSIGN = re.compile(rb"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([a-z0-9+/_.=-]+)")
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _HEX = re.compile(rb"[0-9a-f]{32,}")
+_ASSIGNED = re.compile(rb"[:=]\x20*[\"']?")
 _RUN = re.compile(rb"[A-Za-z0-9+/_=-]{%d,}" % MIN_RUN)
 _ALPHABETS = ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
               "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
@@ -51,15 +55,25 @@ class CharMarkov:
 
 
 class SecretModel:
-    """Log-likelihood ratio of random strings against ordinary identifiers."""
+    """Log-likelihood ratio of random strings against ordinary identifiers.
 
-    def __init__(self, random: list[bytes], ordinary: list[bytes]):
+    The threshold lies midway between the highest scores of ordinary strings and the lowest
+    of random ones, a few strays on either side left out.  Strings without a label that
+    score below it count as ordinary in a second fit.
+    """
+
+    def __init__(self, random: list[bytes], ordinary: list[bytes], unlabelled: Iterable[bytes] = ()):
+        self._fit(random, ordinary)
+        more = [s for s in unlabelled if self.score(s) <= self.threshold]
+        if more:
+            self._fit(random, ordinary + more)
+
+    def _fit(self, random: list[bytes], ordinary: list[bytes]) -> None:
         ordinary = ordinary + [s.upper() for s in ordinary]  # words in capitals are ordinary too
         self.ratio = CharMarkov(random).log - CharMarkov(ordinary).log
-        long = [self.score(s) for s in ordinary if len(s) >= MIN_RUN]
-        secret = [self.score(s) for s in random]
-        top = max(long, default=0.0)
-        self.threshold = max(0.25, max(top, (top + float(np.quantile(secret, 0.05))) / 2) if secret else top)
+        usual = [self.score(s) for s in ordinary if len(s) >= MIN_RUN] or [self.score(s) for s in ordinary] or [0.0]
+        secret = [self.score(s) for s in random if len(s) >= MIN_RUN] or usual
+        self.threshold = float(np.quantile(usual, 0.99) + np.quantile(secret, 0.01)) / 2
 
     def score(self, run: bytes) -> float:
         """Mean log-likelihood ratio per character."""
@@ -83,15 +97,16 @@ def random_strings(count: int = RANDOM_STRINGS, seed: int = 7) -> list[bytes]:
 
 def learn_secrets(samples: DataFrame) -> SecretModel:
     """Train on labelled samples: ``sample`` string, ``secret`` boolean.  Keep them few:
-    they are gathered in one place.  Rows with a null are left out."""
-    rows = [(r["sample"].encode("ascii", "ignore"), r["secret"]) for r in samples.dropna().collect()]
-    return SecretModel([s for s, secret in rows if secret and s] or random_strings(),
-                       [s for s, secret in rows if not secret and s])
+    they are gathered in one place.  Samples without a label may be of either kind."""
+    rows = [((r["sample"] or "").encode("ascii", "ignore"), r["secret"]) for r in samples.collect()]
+    kind = lambda label: [s for s, secret in rows if secret is label and s]
+    return SecretModel(kind(True) or random_strings(), kind(False), kind(None))
 
 
 def labelled_strings(documents: DataFrame, limit: int = 40_000) -> DataFrame:
-    """Labelled samples from texts: values that the fixed patterns find are secrets, the
-    other long words (``MIN_RUN`` characters or more) and a share of the short ones are not."""
+    """Samples from texts: values that the fixed patterns find are secrets; numbers and a share
+    of the words too short for a key are not.  Other long words (``MIN_RUN`` characters or
+    more) have no label."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,12 +114,13 @@ def labelled_strings(documents: DataFrame, limit: int = 40_000) -> DataFrame:
             for text in batch.column(0).to_pylist():
                 raw = (text or "").encode()
                 spans = pattern_spans(raw)
-                secret += [raw[a:b].split(b"=")[-1].strip(b" \"'") for a, _, b in spans]
+                secret += [_ASSIGNED.split(raw[a:b], maxsplit=1)[-1] for a, _, b in spans]
                 for a, _, b in spans:
                     raw = raw[:a] + b" " * (b - a) + raw[b:]
                 ordinary.update(w for w in re.findall(rb"[A-Za-z0-9+/_=-]{6,}", raw)
-                                if len(w) >= MIN_RUN or w[-1] % 8 == 1)
-            rows = [(s, True) for s in secret] + [(s, False) for s in sorted(ordinary)]
+                                if len(w) >= MIN_RUN or zlib.crc32(w) % 8 == 0)
+            rows = [(s, True) for s in secret] + [
+                (s, None if len(s) >= MIN_RUN and not s.isdigit() else False) for s in sorted(ordinary)]
             yield pa.RecordBatch.from_pydict({
                 "sample": pa.array([s.decode("ascii", "ignore") for s, _ in rows], pa.string()),
                 "secret": pa.array([x for _, x in rows], pa.bool_())})

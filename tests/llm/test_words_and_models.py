@@ -92,6 +92,15 @@ def test_language_model_scores(spark):
     assert hidden_markov.score_texts(spark.createDataFrame(ODD, TEXT), F.lit(False)).where("n_known = 0").count() == len(ODD)
 
 
+def test_rare_words_learn_their_states(spark):
+    rng = random.Random(9)
+    kinds = [[f"{a}{i}" for i in range(40)] for a in "xy"]
+    rows = [(i, " ".join(rng.choices(kinds[i % 2], k=15))) for i in range(200)]
+    frame = spark.createDataFrame(rows, TEXT)
+    small, large = ({r.doc_id: r.score for r in hidden_markov.score_texts(frame, F.col("doc_id") < 150, head_words=n).collect()} for n in (5, 1000))
+    assert small == pytest.approx(large)
+
+
 def labelled(n=240):
     """Made-up texts: every third holds one of two invented insults."""
     rng = random.Random(5)

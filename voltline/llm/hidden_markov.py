@@ -2,13 +2,14 @@
 
 Each latent state has its own word distribution, so the states come to stand for kinds
 of text such as languages.  Tasks run the forward-backward recursion over their share of the
-documents and emit expected counts per word and state, which Spark adds up; the driver
-only sees the bounded head of the vocabulary.  Rounds of training take ever larger
-shares of the documents, so together they read every training document once.
+documents and emit expected counts per word and state, which Spark adds up.  Rounds of
+training take ever larger shares of the documents, so together they read every training
+document once.
 
-The most frequent ``HEAD_WORDS`` words have probabilities of their own in every state.  All
-others share one entry per state, split among them by their counts in the training
-documents.  Those counts are joined by word, so the vocabulary has no bound.
+Every training word has probabilities of its own in every state.  Those of the most frequent
+``HEAD_WORDS`` words are sent to all tasks; the counts behind the others stay in a distributed
+table and are joined to the documents that hold them, so the vocabulary has no bound.  Where
+a word is kept does not change its probabilities.
 
 Tokens are lower-cased words and one end token per text; null counts as an empty text.
 """
@@ -25,11 +26,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltline.llm.corpus import fold
-from voltline.llm.words import split_words, text_blocks
+from voltline.llm.words import mix, split_words, text_blocks
 from voltline.session import read_table, saved
 
 STATES = 6
 HEAD_WORDS = 1 << 17
+BLOCK_TOKENS = 150_000
 SEGMENT = 64
 #: Shares of the training documents for the rounds of training; they add up to one.
 ROUNDS = (1 / 32, 1 / 32, 1 / 16, 1 / 8, 1 / 4, 1 / 2)
@@ -56,14 +58,37 @@ class WordIndex:
 
 @dataclass
 class Model:
-    """Probabilities of the first state, of the next state, and of each head word by state
-    (last row: all other words together)."""
+    """Probabilities of the first state, of the next state, and of each word by state."""
 
     start: np.ndarray
     step: np.ndarray
     emit: np.ndarray
 
 
+@dataclass
+class Emission:
+    """What turns a word's counts into its probabilities by state: number of training tokens
+    and of distinct words, and the expected tokens of each state so far."""
+
+    total: int
+    distinct: int
+    tokens: np.ndarray
+
+    def base(self, counts: np.ndarray) -> np.ndarray:
+        """Smoothed frequencies, one unseen word included."""
+        return (counts + 0.5) / (self.total + 0.5 * (self.distinct + 1))
+
+    def __call__(self, words: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """One row per word, from its hash, its count and its expected counts by state."""
+        base = self.base(counts)[:, None]
+        if not self.tokens.any():
+            # Before training the states differ by chance alone, fixed by the word's hash.
+            chance = np.stack([mix(words, k + 1) for k in range(len(self.tokens))], axis=1) / 2.0**64
+            return base * np.exp(1.7 * (chance - 0.5))
+        half = 0.5 * self.tokens / self.total
+        return (sums + half + PRIOR * base) / (self.tokens + (self.distinct + 1) * half + PRIOR)
+
+
 def tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of rows with their token hashes, an end token after each row, and row bounds."""
     for i, j, data, offsets in text_blocks(column):
@@ -160,8 +185,9 @@ def count_words(frame: DataFrame, text: str = "text") -> DataFrame:
     return frame.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def head_of(counts: DataFrame, limit: int = HEAD_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts of the most frequent words, sorted by hash; ties at the limit stay out."""
+def head_of(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Hashes and counts of the most frequent words, sorted by hash, and the least count among
+    them; ties at the limit stay out."""
     least, total = None, 0
     for row in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(limit).toLocalIterator():
         total += row["words"]
@@ -169,97 +195,157 @@ def head_of(counts: DataFrame, limit: int = HEAD_WORDS) -> tuple[np.ndarray, np.
             break
         least = row["n"]
     if least is None:
-        return np.empty(0, np.uint64), np.empty(0)
+        return np.empty(0, np.uint64), np.empty(0), 2**62
     rows = counts.where(F.col("n") >= least).toPandas()
     hashes = rows["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], rows["n"].to_numpy(float)[order]
+    return hashes[order], rows["n"].to_numpy(float)[order], least
 
 
-def train(frame: DataFrame, hashes: np.ndarray, counts: np.ndarray, rest: float, text: str = "text",
-          key: str = "doc_id", states: int = STATES, seed: int = 1) -> Model:
-    """Baum-Welch over the documents, one share of them per round; ``rest`` is the weight of all
-    words outside the head."""
-    spark = frame.sparkSession
-    rng = np.random.default_rng(seed)
-    base = np.r_[counts, max(rest, 1.0)]
-    base /= base.sum()
-    emit = base[:, None] * np.exp(0.5 * rng.standard_normal((len(base), states)))
-    model = Model(np.full(states, 1 / states), np.full((states, states), 0.02 / states) + 0.98 * np.eye(states), emit / emit.sum(axis=0))
-    index = spark.sparkContext.broadcast(WordIndex(hashes))
-    count, steps, opening = np.zeros_like(emit), np.zeros((states, states)), np.zeros(states)
-    names = [f"s{k}" for k in range(states)]
-    part = F.coalesce(F.pmod(F.xxhash64(key, F.lit("round")), F.lit(1 << 20)) / (1 << 20), F.lit(0.0))
-    low = 0.0
-    for share in ROUNDS:
-        shared = spark.sparkContext.broadcast(model)
+def number_words(frame: DataFrame, hashes: np.ndarray, text: str, key: str) -> DataFrame:
+    """Texts as word numbers: ``row``, key, ``round`` and ``ids``.  Numbers from ``len(hashes)`` on
+    point into ``rare``, the row's distinct words outside the head."""
+    index = frame.sparkSession.sparkContext.broadcast(WordIndex(hashes))
+    head = len(hashes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 36
+        for batch in batches:
+            for i, j, words, rows in tokens(batch.column(2)):
+                ids = index.value(words)
+                rare = np.flatnonzero(ids == head)
+                row = np.searchsorted(rows, rare, "right") - 1
+                order = np.lexsort((words[rare], row))
+                rare, row = rare[order], row[order]
+                first = np.r_[True, (np.diff(row) != 0) | (words[rare][1:] != words[rare][:-1])][:len(rare)]
+                bounds = np.r_[0, np.cumsum(np.bincount(row[first], minlength=j - i))]
+                ids[rare] = head + np.cumsum(first) - 1 - bounds[row]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(number, number + j - i)), batch.column(0).slice(i, j - i), batch.column(1).slice(i, j - i),
+                     pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(ids, pa.int32())),
+                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(words[rare[first]].view(np.int64)))],
+                    ["row", key, "round", "ids", "rare"])
+                number += j - i
+
+    kind = frame.schema[key].dataType.simpleString()
+    return frame.select(key, "round", text).mapInArrow(run, f"row long, `{key}` {kind}, round int, ids array<int>, rare array<long>")
+
+
+def with_counts(numbered: DataFrame, table: DataFrame, names: list[str]) -> DataFrame:
+    """Add ``found``: for each word of ``rare``, in order, its hash, count and expected counts by state."""
+    found = numbered.select("row", F.posexplode("rare").alias("at", "word")).join(table, "word", "left").groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("at", "word", *(F.coalesce(c, F.lit(0)).alias(c) for c in ["n", *names])))).alias("found"))
+    return numbered.drop("rare").join(found, "row", "left")
+
+
+def blocks(batch: pa.RecordBatch, head: int, names: list[str]) -> Iterator[tuple]:
+    """Runs of rows of about ``BLOCK_TOKENS`` tokens: first row, end row, word numbers, row bounds,
+    and hashes, counts and expected counts of the words from number ``head`` on."""
+    ids, found = batch.column("ids"), batch.column("found")
+    bounds = np.r_[0, np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))]
+    places = np.r_[0, np.cumsum(found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]
+    ids, found = ids.flatten().to_numpy(), found.flatten()
+    column = {c: found.field(c).to_numpy(zero_copy_only=False) for c in ["word", "n", *names]}
+    i = 0
+    while i < batch.num_rows:
+        j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + BLOCK_TOKENS, "right")) - 1)
+        rows = bounds[i:j + 1] - bounds[i]
+        own = ids[bounds[i]:bounds[j]].astype(np.int64)
+        own += np.where(own >= head, np.repeat(places[i:j] - places[i], np.diff(rows)), 0)
+        part = slice(places[i], places[j])
+        yield i, j, own, rows, column["word"][part].view(np.uint64), column["n"][part], np.stack([column[c][part] for c in names], axis=1)
+        i = j
+
+
+def train(numbered: DataFrame, table: DataFrame, hashes: np.ndarray, counts: np.ndarray, emission: Emission,
+          names: list[str]) -> tuple[Model, DataFrame, Emission]:
+    """Baum-Welch over the documents, one share of them per round.  Returns the model of the head
+    words, the table of all others with their expected counts by state, and what turns those
+    into probabilities."""
+    spark = numbered.sparkSession
+    states, head = len(names), len(hashes)
+    count, steps, opening = np.zeros((head, states)), np.zeros((states, states)), np.zeros(states)
+    model = Model(np.full(states, 1 / states), np.full((states, states), 0.02 / states) + 0.98 * np.eye(states), emission(hashes, counts, count))
+    for number in range(len(ROUNDS) if emission.total else 0):
+        shared = spark.sparkContext.broadcast((model, emission))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, sums = shared.value, None
+            own, emit = shared.value
+            sums = None
+
+            def record(rare: bool, ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), rare)), pa.array(ids), pa.array(np.zeros(len(ids), np.int64)),
+                                                   *(pa.array(c) for c in values.T)], ["rare", "word", "n", *names])
+
             for batch in batches:
-                for _, _, words, rows in tokens(batch.column(0)):
-                    new = expected_counts(own, index.value(words), rows)
+                for _, _, ids, rows, words, n, known in blocks(batch, head, names):
+                    new = expected_counts(Model(own.start, own.step, np.r_[own.emit, emit(words, n, known)]), ids, rows)
+                    yield record(True, words.view(np.int64), new[0][head:])
+                    new = (new[0][:head], *new[1:])
                     sums = new if sums is None else tuple(a + b for a, b in zip(sums, new))
             if sums is not None:
                 # Steps between states and first states go under negative numbers.
-                table = np.r_[sums[0], sums[1], sums[2][None]]
-                ids = np.r_[np.arange(len(sums[0])), -2 - np.arange(states), -1]
-                used = table.sum(axis=1) > 0
-                yield pa.RecordBatch.from_arrays([pa.array(ids[used]), *(pa.array(c) for c in table[used].T)], ["id", *names])
-
-        sums = frame.where((part >= low) & (part < low + share)).select(text).mapInArrow(
-            run, "id long, " + ", ".join(f"{n} double" for n in names)).groupBy("id").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
-        low += share
-        ids, values = sums["id"].to_numpy(np.int64), sums[names].to_numpy(float)
+                values = np.r_[sums[0], sums[1], sums[2][None]]
+                ids = np.r_[np.arange(head), -2 - np.arange(states), -1]
+                used = values.sum(axis=1) > 0
+                yield record(False, ids[used], values[used])
+
+        new = with_counts(numbered.where(F.col("round") == number), table, names).select("ids", "found").mapInArrow(
+            run, "rare boolean, word long, n long, " + ", ".join(f"{c} double" for c in names))
+        every = saved(spark, table.select(F.lit(True).alias("rare"), "word", "n", *names).unionByName(new).groupBy("rare", "word").agg(
+            *(F.sum(c).alias(c) for c in ["n", *names])), "state-counts")
+        table = every.where("rare").drop("rare")
+        sums = every.where("not rare").toPandas()
+        ids, values = sums["word"].to_numpy(np.int64), sums[names].to_numpy(float)
         count[ids[ids >= 0]] += values[ids >= 0]
         steps[-2 - ids[ids < -1]] += values[ids < -1]
         opening += values[ids == -1].sum(axis=0)
-        emit = count + PRIOR * base[:, None]
+        rare = np.array(table.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in names)).first(), dtype=float)
+        emission = Emission(emission.total, emission.distinct, count.sum(axis=0) + rare)
         step = steps + 0.5 + 5 * np.eye(states)
-        model = Model((opening + 1) / (opening + 1).sum(), step / step.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
-    return model
+        model = Model((opening + 1) / (opening + 1).sum(), step / step.sum(axis=1, keepdims=True), emission(hashes, counts, count))
+    return model, table, emission
 
 
-def score_texts(frame: DataFrame, training: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
+def score_texts(frame: DataFrame, training: Column, text: str = "text", key: str = "doc_id", head_words: int = HEAD_WORDS) -> DataFrame:
     """Train on the rows where ``training`` holds and score all rows.
 
     Returns key, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (smoothed word frequencies) and ``score`` (this model), both log10.
     Repeated rows are scored one by one.  Without training rows every token is unknown.
+    ``head_words`` bounds what each task holds of the vocabulary, not what is learned.
     """
     spark = frame.sparkSession
+    names = [f"s{k}" for k in range(STATES)]
     counts = saved(spark, count_words(frame.where(training), text), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    hashes, known = head_of(counts)
-    # Smoothed weight of all words outside the head, one unseen word included.
-    rest = float(total - known.sum() + 0.5 * (distinct - len(hashes)) + 0.5)
-    model = train(frame.where(training), hashes, known, rest, text, key)
-    shared = spark.sparkContext.broadcast((WordIndex(hashes), np.r_[np.log10(known + 0.5), 0.0], model))
+    hashes, known, least = head_of(counts, head_words)
+    # The round in which a row is read for training; none for the others.
+    part = F.coalesce(F.pmod(F.xxhash64(key, F.lit("round")), F.lit(1 << 20)) / (1 << 20), F.lit(0.0))
+    turn = sum(((part >= float(end)).cast("int") for end in np.cumsum(ROUNDS)[:-1]), F.lit(0))
+    numbered = saved(spark, number_words(frame.withColumn("round", F.when(training, turn)), hashes, text, key), "numbered")
+    model, table, emission = train(numbered, counts.where(F.col("n") < least).select("word", "n", *(F.lit(0.0).alias(c) for c in names)),
+                                   hashes, known, Emission(total, distinct, np.zeros(STATES)), names)
+    shared = spark.sparkContext.broadcast((known, model, emission))
+    head = len(hashes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, weight, own = shared.value
-        number = TaskContext.get().partitionId() << 36
+        known, own, emit = shared.value
         for batch in batches:
-            for i, j, words, rows in tokens(batch.column(1)):
-                ids = index(words)
-                rare = ids == len(weight) - 1
-                at = np.r_[0, np.cumsum(rare)][rows]
+            for i, j, ids, rows, words, n, sums in blocks(batch, head, names):
+                n_all = np.r_[known, n]
+                full = Model(own.start, own.step, np.r_[own.emit, emit(words, n, sums)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(number, number + j - i)), batch.column(0).slice(i, j - i), pa.array(np.diff(rows), pa.int64()),
-                     pa.array(np.add.reduceat(weight[ids], rows[:-1])), pa.array(log_likelihood(own, ids, rows) / np.log(10)),
-                     pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(words[rare].view(np.int64)))],
-                    ["row", key, "n_tokens", "base_head", "score_head", "rare"])
-                number += j - i
-
-    scored = saved(spark, frame.select(key, text).mapInArrow(
-        run, f"row long, {key} long, n_tokens long, base_head double, score_head double, rare array<long>"), "scored")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_log"), F.sum(F.when(F.col("n").isNull(), 1).otherwise(0)).alias("unknown"))
-    log, unknown = F.coalesce("rare_log", F.lit(0.0)), F.coalesce("unknown", F.lit(0))
-    return scored.withColumn("n_rare", F.size("rare")).drop("rare").join(rare, "row", "left").select(
-        key, "n_tokens", (F.col("n_tokens") - unknown).cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_head") + log - F.col("n_tokens") * float(np.log10(total + 0.5 * (distinct + 1)))).alias("base_score"),
-        (F.col("score_head") + log - F.col("n_rare") * float(np.log10(rest))).alias("score"))
+                    [batch.column(0).slice(i, j - i), pa.array(np.diff(rows), pa.int64()),
+                     pa.array(np.add.reduceat((n_all > 0)[ids].astype(np.int64), rows[:-1])),
+                     pa.array(np.full(j - i, emit.total), pa.int64()),
+                     pa.array(np.add.reduceat(np.log10(emit.base(n_all))[ids], rows[:-1])),
+                     pa.array(log_likelihood(full, ids, rows) / np.log(10))],
+                    [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    kind = frame.schema[key].dataType.simpleString()
+    return with_counts(numbered, table, names).select(key, "ids", "found").mapInArrow(
+        run, f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:

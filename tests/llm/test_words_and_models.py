@@ -118,6 +118,15 @@ def test_toxicity_tolerates_inserted_characters(spark):
     assert string_kernel.joined_letters("so g l o o m p h o") == "so gloompho"
 
 
+@pytest.mark.parametrize("gap", ["  ", "\t", "\n", ". ", " - ", "\u00a0"])
+def test_toxicity_reads_letters_set_apart(spark, gap):
+    rows = labelled()
+    model = string_kernel.train([t for _, t, _ in rows], [y for _, _, y in rows])
+    tests = [(1, f"anore {gap.join('gloomph')}{gap}riso"), (2, f"anore {gap.join('seriota')}{gap}riso")]
+    found = {r.doc_id: r.toxicity for r in string_kernel.score_toxicity(spark.createDataFrame(tests, TEXT), model).collect()}
+    assert found[1] >= 0.5 > found[2]
+
+
 def test_word_kernel_matches_direct_sum():
     words = [b"tonic", b"t-onic", b"monitor", b"xy", b"an"]
     kernel = string_kernel.WordKernel([b"tonic", b"motion"])

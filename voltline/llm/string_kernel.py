@@ -10,7 +10,8 @@ each landmark, and a linear support vector machine is trained on that descriptio
 
 A sentence is as toxic as its most toxic word, and a document as its most toxic
 sentence.  The score is between 0 and 1; null and empty texts get that of a text
-without any letters.  Letters set apart by single blanks are read as one word.
+without any letters.  Letters that stand alone, set apart by white space or signs
+of any number, are read as one word.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ CACHE_WORDS = 100_000
 _CODE = np.zeros(256, dtype=np.int64)
 _CODE[97:123] = np.arange(1, 27)
 _CODE[128:192] = 27 + np.arange(64) % 5
-_SPACED = re.compile(r"(?<!\S)(?:[^\W\d_][ ]){2,}[^\W\d_](?!\S)")
+_SPACED = re.compile(r"(?<![^\W_])(?:[^\W\d_][\W_]+){2,}[^\W\d_](?![^\W_])")
+_SIGNS = re.compile(r"[\W_]+")
 
 
 def _triples(n: int) -> list[tuple[int, int, int]]:
@@ -158,8 +160,15 @@ class ToxicityModel:
 
 
 def joined_letters(text: str) -> str:
-    """Close up letters that stand alone between blanks, as in ``f o o``."""
-    return _SPACED.sub(lambda m: m.group().replace(" ", ""), text)
+    """Close up letters that stand alone between white space or signs, as in ``f o  o`` and ``f. o. o.``"""
+
+    def closed(m: re.Match) -> str:
+        # Signs and wide blanks beside the letters must not tie them to the next word.
+        before, after = text[max(m.start() - 1, 0):m.start()], text[m.end():m.end() + 1]
+        blank = lambda c: "" if c in ("", *" \t\n\v\f\r") else " "
+        return blank(before) + _SIGNS.sub("", m.group()) + blank(after)
+
+    return _SPACED.sub(closed, text)
 
 
 def train(texts: list[str | None], labels: list[int], landmarks: int = LANDMARKS, seed: int = 5) -> ToxicityModel:
@@ -224,7 +233,7 @@ def score_toxicity(frame: DataFrame, model: ToxicityModel, text: str = "text") -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(at)
-            spaced = pc.match_substring_regex(column, r"(^|\s)\pL \pL \pL(\s|$)").fill_null(False)
+            spaced = pc.match_substring_regex(column, r"(^|[^\pL\pN])\pL[^\pL\pN]+\pL[^\pL\pN]+\pL([^\pL\pN]|$)").fill_null(False)
             if spaced.true_count:
                 column = pc.replace_with_mask(column, spaced, pa.array(
                     [joined_letters(t) for t in column.filter(spaced).to_pylist()], column.type))

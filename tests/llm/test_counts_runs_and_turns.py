@@ -29,7 +29,7 @@ def test_prefix_counts_equal_encoding_each_prefix(codec):
         text = "".join(rng.choices(pieces, k=rng.randint(0, 25)))
         composed, counts = codec.prefix_counts(text)
         assert counts.tolist() == [library_count(codec, composed[:i]) for i in range(len(composed) + 1)], text
-        assert codec.count(text) == counts[-1]
+        assert codec.measure(text)[0] == counts[-1]
 
 
 def test_budget_cuts_and_special_strings(codec):
@@ -38,10 +38,11 @@ def test_budget_cuts_and_special_strings(codec):
     for _ in range(600):
         text = "".join(rng.choices(pieces, k=rng.randint(0, 12)))
         composed, counts = codec.prefix_counts(text)
-        assert codec.count(text) == counts[-1] == library_count(codec, text)
+        assert codec.measure(text)[0] == counts[-1] == library_count(codec, text)
         for budget in (0, 1, 4):
-            assert codec.fitting(text, budget) == composed[:int(np.flatnonzero(counts <= budget)[-1])]
-    assert codec.count("a" * 50_000) == library_count(codec, "a" * 50_000)
+            fits = int(np.flatnonzero(counts <= budget)[-1])
+            assert codec.measure(text, budget) == (counts[-1], None if counts[-1] <= budget else fits)
+    assert codec.measure("a" * 50_000)[0] == library_count(codec, "a" * 50_000)
 
 
 def test_token_counts_of_a_frame(spark, codec):

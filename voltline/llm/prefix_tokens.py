@@ -18,6 +18,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 TOKEN_LIMIT = 2048
 #: Words whose prefixes a task remembers at a time; more only cost time.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
@@ -53,23 +54,46 @@ class WordPrefixes:
         self.codec, self.letters = codec, letters
         self.last, self.count = [""], [0]
 
-    def ending(self, end: int, close: str) -> tuple[str, int]:
-        """The last token of the first ``end`` letters, closed or not, and their number of tokens."""
-        tokens, joins = self.codec.tokens, self.codec.joins
-        for start in range(max(0, end - self.codec.longest), end):
-            token = self.letters[start:end] + close
-            if token in tokens:
-                while len(self.last) <= start:
-                    last, count = self.ending(len(self.last), "")
-                    self.last.append(last)
-                    self.count.append(count)
-                if joins(self.last[start], token):
-                    return token, self.count[start] + 1
-        raise ValueError(f"the vocabulary has no token for {self.letters[end - 1]!r}")
-
     def closed(self, end: int) -> int:
         """Tokens of the word cut after ``end`` letters."""
-        return self.ending(end, WORD_END)[1] if end else 0
+        while len(self.last) < end:
+            last, count = self.ending(len(self.last), "")
+            self.last.append(last)
+            self.count.append(count)
+        return self.ending(end, WORD_END)[1]
+
+    def ending(self, end: int, close: str) -> tuple[str, int]:
+        """The last token of the first ``end`` letters, closed or not, and their number of tokens."""
+        letters, endings, starts = self.letters, self.codec.endings, []
+        for start in range(end - 1, -1, -1):
+            whole = endings.get(letters[start:end] + close)
+            if whole:
+                starts.append(start)
+            elif whole is None:
+                break
+        # The longest candidate is most often the right one.
+        for start in reversed(starts):
+            token = letters[start:end] + close
+            if self.codec.joins(self.last[start], token):
+                return token, self.count[start] + 1
+        raise ValueError(f"the vocabulary has no token for {letters[end - 1]!r}")
+
+
+class WordCounts(dict):
+    """Tokens of whole words; a new word is counted when it is first asked for."""
+
+    def __init__(self, codec: PrefixCodec):
+        super().__init__()
+        self.codec = codec
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        letters = self.codec.letters_of(word)
+        whole = letters + WORD_END
+        one = self.codec.endings.get(whole) and self.codec.joins("", whole)
+        found = self[word] = 1 if one else WordPrefixes(self.codec, letters).closed(len(letters))
+        return found
 
 
 class PrefixCodec:
@@ -77,15 +101,16 @@ class PrefixCodec:
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
-        self.tokens = parts["model"]["vocab"]
-        self.longest = max(map(len, self.tokens))
+        tokens = parts["model"]["vocab"]
+        #: Every ending of a token, and whether it is a token itself.
+        self.endings = {token[i:]: token[i:] in tokens for token in tokens for i in range(len(token.removesuffix(WORD_END)))}
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(parts["model"]["merges"])}
         self.special = [t["content"] for t in parts["added_tokens"]]
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.library = Tokenizer.from_str(definition)
         self.letters = byte_letters()
         self.joins = lru_cache(1 << 20)(self._joins)
-        self.words = {}
+        self.words = WordCounts(self)
 
     def _joins(self, left: str, right: str) -> bool:
         """Whether merging the letters of both gives exactly these two tokens."""
@@ -104,16 +129,6 @@ class PrefixCodec:
         """The letters that stand for a word's bytes."""
         return word if word.isascii() and word.isprintable() else "".join(self.letters[b] for b in word.encode())
 
-    def word(self, word: str) -> int:
-        """Tokens of one whole word."""
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            letters = self.letters_of(word)
-            found = self.words[word] = WordPrefixes(self, letters).closed(len(letters))
-        return found
-
     def pieces(self, text: str) -> Iterator[tuple[str, bool]]:
         """Special strings (True) and the texts between them (False)."""
         parts = self.split_special.split(text) if any(s in text for s in self.special) else [text]
@@ -138,26 +153,35 @@ class PrefixCodec:
             return (place for _, place in self.library.pre_tokenizer.pre_tokenize_str(lower))
         return (m.span() for m in _WORD.finditer(lower))
 
-    def count(self, text: str) -> int:
-        """Tokens of a whole text."""
-        total = 0
+    def measure(self, text: str, budget: int | None = None) -> tuple[int, int | None]:
+        """Tokens of a text, and after how many characters of its composed form a budget ends (None if
+        it suffices).  Special strings are not cut."""
+        total, chars, cut = 0, 0, None
         for part, special in self.pieces(text):
-            if special:
-                total += 1
-                continue
-            _, lower, unknown = self.normal(part)
-            words = [lower[a:b] for a, b in self.spans(lower, True)] if unknown else _WORD.findall(lower)
-            try:
-                total += sum(map(self.words.__getitem__, words))
-            except KeyError:
-                total += sum(map(self.word, words))
-        return total
+            composed, lower, unknown = (part, part, False) if special else self.normal(part)
+            words = [lower[a:b] for a, b in self.spans(lower, True)] if unknown else [] if special else _WORD.findall(lower)
+            tokens = 1 if special else sum(map(self.words.__getitem__, words))
+            if cut is None and budget is not None and total + tokens > budget:
+                cut = chars + (0 if special else self.place(composed, lower, words, unknown, budget - total))
+            total += tokens
+            chars += len(composed)
+        return total, cut
+
+    def place(self, composed: str, lower: str, words: list[str], unknown: bool, budget: int) -> int:
+        """After how many characters of a text without special strings a budget ends that is too small for it."""
+        at, sums = next((i, n) for i, n in enumerate(accumulate(map(self.words.__getitem__, words))) if n > budget)
+        left = budget - sums + self.words[words[at]]
+        place, _ = next(islice(self.spans(lower, unknown), at, None))
+        place += max((i for i, n in enumerate(self.word_prefixes(words[at]), 1) if n <= left), default=0)
+        if len(lower) != len(composed):
+            place = int(np.searchsorted(np.cumsum([len(c.lower()) for c in composed]), place, "right"))
+        return place
 
     def word_prefixes(self, word: str) -> list[int]:
         """Tokens of a word cut after each of its characters, from the first on."""
         if word[0] == "'" and word[1:].isalpha():
             # A contraction cut short is an apostrophe and letters.
-            return [self.word("'") + (self.word(word[1:i]) if i > 1 else 0) for i in range(1, len(word))] + [self.word(word)]
+            return [self.words["'"] + (self.words[word[1:i]] if i > 1 else 0) for i in range(1, len(word))] + [self.words[word]]
         stored, ends = WordPrefixes(self, self.letters_of(word)), np.cumsum([len(c.encode()) for c in word])
         return [stored.closed(end) for end in ends.tolist()]
 
@@ -185,23 +209,6 @@ class PrefixCodec:
             counts.append(found)
         return "".join(texts), np.concatenate(counts)
 
-    def fitting(self, text: str, budget: int) -> str:
-        """The longest prefix of the composed text with at most ``budget`` tokens; special strings stay whole."""
-        fits = []
-        for part, special in self.pieces(text):
-            composed, lower, unknown = (part, part, False) if special else self.normal(part)
-            for a, b in [(0, len(part))] if special else self.spans(lower, unknown):
-                tokens = 1 if special else self.word(lower[a:b])
-                if tokens > budget:
-                    inside = [] if special else self.word_prefixes(lower[a:b])
-                    place = a + max((i for i, n in enumerate(inside, 1) if n <= budget), default=0)
-                    if len(lower) != len(composed):
-                        place = int(np.searchsorted(np.cumsum([len(c.lower()) for c in composed]), place, "right"))
-                    return "".join(fits) + composed[:place]
-                budget -= tokens
-            fits.append(composed)
-        return "".join(fits)
-
 
 @lru_cache(maxsize=2)
 def _codec(definition: str) -> PrefixCodec:
@@ -226,11 +233,7 @@ def count_tokens(frame: DataFrame, definition: str, budget: int = TOKEN_LIMIT, t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:
-            tokens, cuts = [], []
-            for value in batch.column(1):
-                value = value.as_py() or ""
-                tokens.append(codec.count(value))
-                cuts.append(len(codec.fitting(value, budget)) if tokens[-1] > budget else None)
+            tokens, cuts = zip(*(codec.measure(value.as_py() or "", budget) for value in batch.column(1)))
             size = pc.binary_length(batch.column(1)).fill_null(0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), size, pa.array(tokens, pa.int64()), pa.array(cuts, pa.int64())],
                                              [key, "n_bytes", "n_tokens", "cut_at"])

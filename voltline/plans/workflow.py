@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 
 from voltline.plans import charging, reports
 from voltline.plans.bronze import bronze_rows
-from voltline.plans.silver import SilverTables, build_silver
+from voltline.plans.landing import NothingToLoad, require_usable
+from voltline.plans.silver import SilverTables, build_silver, site_records
 from voltline.schemas import SITE_RECORD
 from voltline.session import read_table
 from voltline.sources.api import classify, response_elements
-from voltline.sources.catalog import create_namespace, table_overwrite
+from voltline.sources.catalog import Publication, create_namespace, table_overwrite
+
+log = logging.getLogger(__name__)
 
 FEED_NAMESPACE = "charging_feed"
 EXPORT_NAMESPACE = "charging_exports"
@@ -48,29 +52,65 @@ def report_rows(spark: SparkSession, namespace: str) -> DataFrame:
     return out.unionByName(listed("us_charging_kpis", indicators, {"category": "category", "value": "value"}))
 
 
-def load_feed(responses: DataFrame, zones: DataFrame, namespace: str = FEED_NAMESPACE) -> DataFrame:
+def load_feed(responses: DataFrame, zones: DataFrame, namespace: str = FEED_NAMESPACE,
+              keep_sites: bool = False) -> DataFrame:
     """Take API replies through landing, flat table and silver tables to the reports.
 
     Every request gets a row in ``request_outcomes``, failed ones with their reason.  The
     usable records are landed as JSON Lines with their request and fetch time, and all
-    later steps start from those files.  A step that fails leaves the tables as they were.
+    later steps start from those files.  The new tables become visible together at the end, so a
+    load that fails leaves landing, silver tables and reports as they were; one without a usable
+    reply raises :class:`NothingToLoad`.
+
+    With ``keep_sites`` sites of earlier loads that are missing from this one stay, each with its
+    latest record so far; otherwise the replies are the whole feed.
     """
     spark = responses.sparkSession
     create_namespace(spark, namespace)
-    table_overwrite(classify(responses).select("request_id", "fetched_at", "status", "usable", "landed", "reason"),
-                    f"{namespace}.request_outcomes")
-    landed = table_overwrite(response_elements(responses).select("request_id", "fetched_at", "element_no", "record"),
-                             f"{namespace}.site_records", "json", timestampFormat=LANDED_TIME)
+    outcomes = table_overwrite(classify(responses).select("request_id", "fetched_at", "status", "usable", "landed", "reason"),
+                               f"{namespace}.request_outcomes")
+    require_usable(outcomes)
+    new = Publication(spark)
+    landed = new.write(response_elements(responses).select("request_id", "fetched_at", "element_no", "record"),
+                       f"{namespace}.site_records", "json", timestampFormat=LANDED_TIME)
     records = landed.select("request_id", "fetched_at", "element_no", F.from_json("record", SITE_RECORD).alias("r")).select(
         "r.*", "request_id", "fetched_at", "element_no").where("UUID IS NOT NULL")
-    table_overwrite(bronze_rows(records, storage_path=f"{namespace}.site_records"), f"{namespace}.site_rows")
+    new.write(bronze_rows(records, storage_path=f"{namespace}.site_records"), f"{namespace}.site_rows")
     # Of records fetched at the same time, the later request and then the later place in it is the newer.
-    silver = build_silver(records.withColumn("fetch_id", F.struct("request_id", "element_no")), zones)
-    charging.store_silver(spark, silver, namespace)
+    sites = site_records(records.withColumn("fetch_id", F.struct("request_id", "element_no")))
+    known = f"{namespace}.known_sites"
+    if keep_sites and spark.catalog.tableExists(known):
+        sites = site_records(sites.unionByName(spark.table(known)))
+    sites = new.write(sites, known)
+    silver = build_silver(sites, zones)
+    for attr, name, _, key in charging.TABLES:
+        new.write(getattr(silver, attr).where(F.col(key).isNotNull()), f"{namespace}.{name}")
+    new.publish()
     reports.publish_views(spark, namespace, f"{namespace}_reports")
     return report_rows(spark, f"{namespace}_reports")
 
 
+def load_in_turn(loads: Sequence[tuple[object, DataFrame]], zones: DataFrame, namespace: str) -> list[tuple]:
+    """Load named batches of replies one after another into the same tables.
+
+    A batch without a usable reply is logged and changes nothing.  Returns for each batch its name,
+    requests and usable ones, and what is stored afterwards: landed records, locations, connectors,
+    and the connectors of the power report.
+    """
+    spark, stored, out = zones.sparkSession, (0, 0, 0, 0), []
+    for name, responses in loads:
+        try:
+            load_feed(responses, zones, namespace, keep_sites=True)
+            count = lambda table: spark.table(f"{namespace}.{table}").count()
+            reported = spark.table(f"{namespace}_reports.us_charger_count_by_power").agg(F.coalesce(F.sum("charger_count"), F.lit(0))).first()[0]
+            stored = (count("site_records"), count("charger_location"), count("charger_connector"), reported)
+        except NothingToLoad as reason:
+            log.warning("load %s failed: %s", name, reason)
+        asked = spark.table(f"{namespace}.request_outcomes").agg(F.count("*"), F.count_if("usable")).first()
+        out.append((name, *asked, *stored))
+    return out
+
+
 def feed_to_reports(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole workflow over the API's replies and list the rows of all reports."""
     return load_feed(read_table(spark, root, "api_responses"), read_table(spark, root, "tz_polygons"))

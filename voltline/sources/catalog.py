@@ -24,21 +24,62 @@ def create_typed_table(spark: SparkSession, table: str, schema: StructType) -> N
               f"LOCATION '{path}'")
 
 
+class Publication:
+    """New contents of several tables, written first and made visible together.
+
+    Until :meth:`publish` every table keeps its contents; if publishing itself fails, the tables
+    already switched are switched back.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.written: dict[str, tuple] = {}
+
+    def write(self, df: DataFrame, table: str, source: str = "parquet", **options: str) -> DataFrame:
+        """Write the new contents of a table to a fresh folder and return them."""
+        path = work_path(self.spark, "tables", table.replace(".", "/"))
+        df.write.format(source).options(**options).mode("errorifexists").save(path)
+        self.written[table] = (path, source, df.schema, options)
+        return self.spark.read.format(source).options(**options).schema(df.schema).load(path)
+
+    def publish(self) -> None:
+        """Point the tables at their new contents; new tables are created."""
+        before = {}
+        try:
+            for table, (path, source, schema, options) in self.written.items():
+                if self.spark.catalog.tableExists(table):
+                    before[table] = table_location(self.spark, table)
+                    point_table(self.spark, table, path)
+                else:
+                    self.spark.catalog.createTable(table, path, source, schema, **options)
+        except Exception:
+            for table, path in before.items():
+                point_table(self.spark, table, path)
+            raise
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's contents."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
+def point_table(spark: SparkSession, table: str, path: str) -> None:
+    """Point a table at the folder ``path``."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {table}")
+
+
 def table_overwrite(df: DataFrame, table: str, source: str = "parquet", **options: str) -> DataFrame:
     """Replace a table's contents: write a fresh folder, then point the table at it.
 
     A failed write leaves the table as it was.  ``source`` is the file format and
     ``options`` are those of its reader and writer.
     """
-    spark = df.sparkSession
-    path = work_path(spark, "tables", table.replace(".", "/"))
-    df.write.format(source).options(**options).mode("errorifexists").save(path)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {table}")
-    else:
-        spark.catalog.createTable(table, path, source, df.schema, **options)
-    return spark.table(table)
+    new = Publication(df.sparkSession)
+    new.write(df, table, source, **options)
+    new.publish()
+    return df.sparkSession.table(table)
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:

@@ -1,16 +1,10 @@
-"""Geometry as Spark joins: point-in-polygon zone lookup.
+"""Geometry as Spark joins: zone lookup by coordinates, distances.
 
 Zones come as a table of closed rings (``tzid``, ``polygon_id``, ``ring`` =
 array<struct<lon, lat>>).  A point lies in a polygon when it is inside an odd
-number of the polygon's rings, which handles holes.  Inside-a-ring is decided
-by ray casting: count ring edges crossed by the ray running east from the
-point.
-
-Scale: ring edges are exploded into latitude bands; points are equi-joined to
-the edges of their band only, so a point never meets edges that cannot cross
-its ray.  The edge table is broadcast when its size is below a checked bound,
-otherwise both sides shuffle on the band and adaptive execution splits skewed
-bands.  Only distinct coordinates are looked up; callers join back.
+number of the polygon's rings, which handles holes.  The lookup goes through the
+cell index of :mod:`voltline.operators.zone_index`.  Only distinct coordinates are
+looked up; callers join back.
 """
 
 from __future__ import annotations
@@ -20,94 +14,39 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Band height in degrees of latitude for the edge/point equi-join.
-BAND_DEGREES = 1.0
-# Edge-band rows up to which the edge side is broadcast (checked by count);
-# about 60 bytes a row, so the broadcast stays in the tens of megabytes.
-BROADCAST_EDGE_ROWS = 500_000
+from voltline.operators.zone_index import ZoneIndex, build_zone_index, zones_holding
 
 EARTH_RADIUS_KM = 6371.0088
 
 
-def ring_edges(zones: DataFrame) -> DataFrame:
-    """One row per non-horizontal ring edge: tzid, polygon_id, ring_id, x1, y1, x2, y2."""
-    ring = F.col("ring")
-    n = F.size(ring)
-    edges = F.arrays_zip(F.slice(ring, 1, n - 1).alias("a"), F.slice(ring, 2, n - 1).alias("b"))
-    cols = ["tzid", "polygon_id"] + (["ring_id"] if "ring_id" in zones.columns else [])
-    e = (zones.select(*cols, F.explode(edges).alias("e"))
-         .select(*cols,
-                 F.col("e.a.lon").alias("x1"), F.col("e.a.lat").alias("y1"),
-                 F.col("e.b.lon").alias("x2"), F.col("e.b.lat").alias("y2"))
-         .where(F.col("y1") != F.col("y2")))
-    if "ring_id" not in cols:
-        e = e.withColumn("ring_id", F.hash("tzid", "polygon_id").cast("long"))
-    return e
-
-
-def _band(lat_col) -> F.Column:
-    return F.floor(lat_col / F.lit(BAND_DEGREES)).cast("long")
-
-
-def banded_edges(zones: DataFrame) -> DataFrame:
-    """Ring edges replicated into every latitude band their span touches."""
-    e = ring_edges(zones)
-    lo = _band(F.least("y1", "y2"))
-    hi = _band(F.greatest("y1", "y2"))
-    return e.withColumn("band", F.explode(F.sequence(lo, hi)))
-
-
-def prepared_edges(zones: DataFrame) -> DataFrame:
-    """Banded edges, broadcast when their row count is within ``BROADCAST_EDGE_ROWS``.
-
-    Prepare once and pass to :func:`zone_of_points` when looking up many batches.
-    """
-    edges = banded_edges(zones)
-    return F.broadcast(edges) if edges.count() <= BROADCAST_EDGE_ROWS else edges
-
-
 def _points(df: DataFrame, lat: str, lon: str) -> DataFrame:
-    return (df.select(F.col(lat).alias("py"), F.col(lon).alias("px"))
-            .where(F.col("py").isNotNull() & F.col("px").isNotNull())
-            .distinct()
-            .withColumn("band", _band(F.col("py"))))
-
+    return (df.select(F.col(lat).cast("double").alias("py"), F.col(lon).cast("double").alias("px"))
+            .where("py IS NOT NULL AND px IS NOT NULL").distinct())
 
-def _zone_hits(pts: DataFrame, edges: DataFrame, out: str) -> DataFrame:
-    """(py, px, out) for points inside at least one polygon.
 
-    Inside a polygon = inside an odd number of its rings = an odd total of ray
-    crossings over all its rings (the parity of a sum is the XOR of the
-    parities), so one aggregation per (point, polygon) decides containment.
-    """
-    crosses = (((F.col("y1") > F.col("py")) != (F.col("y2") > F.col("py")))
-               & (F.col("px") < F.col("x1") + (F.col("py") - F.col("y1"))
-                  * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))))
-    return (pts.join(edges, "band").where(crosses)
-            .groupBy("py", "px", "polygon_id", "tzid").count()
-            .where(F.col("count") % 2 == 1)
-            .groupBy("py", "px").agg(F.min("tzid").alias(out)))
+def _zone_hits(pts: DataFrame, zones: DataFrame | None, index: ZoneIndex | None, out: str) -> DataFrame:
+    """(py, px, out) for points inside at least one polygon; of several, the lowest tzid."""
+    index = build_zone_index(zones) if index is None else index
+    return zones_holding(pts, index).groupBy("py", "px").agg(F.min("tzid").alias(out))
 
 
 def zone_of_points(points: DataFrame, zones: DataFrame | None, lat: str = "latitude",
                    lon: str = "longitude", out: str = "tzid",
-                   edges: DataFrame | None = None) -> DataFrame:
+                   index: ZoneIndex | None = None) -> DataFrame:
     """For each distinct (lat, lon) with both non-null: the containing zone's tzid.
 
     Several containing polygons: the lowest tzid.  None: null.  Returns
     (lat, lon, out) with one row per distinct coordinate pair.
     """
     pts = _points(points, lat, lon)
-    hits = _zone_hits(pts, prepared_edges(zones) if edges is None else edges, out)
-    return (pts.join(hits, ["py", "px"], "left")
+    return (pts.join(_zone_hits(pts, zones, index, out), ["py", "px"], "left")
             .select(F.col("py").alias(lat), F.col("px").alias(lon), F.col(out)))
 
 
 def attach_zone(df: DataFrame, zones: DataFrame | None, lat: str, lon: str,
-                out: str = "timezone", edges: DataFrame | None = None) -> DataFrame:
+                out: str = "timezone", index: ZoneIndex | None = None) -> DataFrame:
     """Left-join each row's zone by its coordinates; rows are never lost."""
-    hits = _zone_hits(_points(df, lat, lon), prepared_edges(zones) if edges is None else edges,
-                      "__tz")
+    hits = _zone_hits(_points(df, lat, lon), zones, index, "__tz")
     return (df.join(hits, (df[lat] == hits["py"]) & (df[lon] == hits["px"]), "left")
             .drop("py", "px").withColumnRenamed("__tz", out))
 

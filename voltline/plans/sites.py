@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltline.functions.text import casefold, collapse_space, strip_space
+from voltline.operators.buckets import BucketedTable
 from voltline.operators.geo import valid_coordinates, zone_of_points
 from voltline.operators.history import change_points, changed, with_previous
 from voltline.operators.keys import dense_ids, distinct_records, latest_site_records
 from voltline.operators.nested import flatten_nested, unique_connections
-from voltline.operators.upsert import merge_frames
-from voltline.session import read_table
+from voltline.session import read_table, work_path
 from voltline.sources.catalog import create_namespace, table_overwrite
 
 QUALITY_NAMESPACE = "charging_quality"
@@ -432,28 +432,28 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile_columns(flatten_nested(_snapshots(spark, root)))
 
 
-def split_upsert(snapshots: DataFrame, cutoff: str) -> DataFrame:
-    """Upsert the latest records fetched from ``cutoff`` on into those fetched before."""
-    def version(df):
-        return latest_site_records(
-            df, "UUID", F.col("OperatorInfo.ID").alias("operator_id"),
-            F.col("StatusType.Title").alias("status"),
-            F.col("NumberOfPoints").alias("number_of_points")).select(
-            "ID", "UUID", "operator_id", "status", "number_of_points", "fetched_at")
-    ts = F.lit(cutoff).cast("timestamp")
-    target = version(snapshots.where(F.col("fetched_at") < ts))
-    source = version(snapshots.where(F.col("fetched_at") >= ts))
-    return merge_frames(target, source, "ID", origin_col="origin")
+def site_state(snapshots: DataFrame, origin: str) -> DataFrame:
+    """Each site's latest record in short, marked with where it comes from."""
+    return latest_site_records(
+        snapshots, "UUID", F.col("OperatorInfo.ID").alias("operator_id"), F.col("StatusType.Title").alias("status"),
+        F.col("NumberOfPoints").alias("number_of_points")).select(
+        "ID", "UUID", "operator_id", "status", "number_of_points", "fetched_at", F.lit(origin).alias("origin"))
 
 
 UPSERT_CUTOFF = "2025-01-01 00:00:00"
 
 
 def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert sites fetched from the cutoff on into the state before it; write the table."""
-    create_namespace(spark, QUALITY_NAMESPACE)
-    merged = split_upsert(_snapshots(spark, root), UPSERT_CUTOFF)
-    return table_overwrite(merged, f"{QUALITY_NAMESPACE}.site_state_merged")
+    """Store the sites as known before the cutoff, upsert those fetched since, and read the table.
+
+    Only the buckets that hold changed sites are written again.
+    """
+    snapshots, later = _snapshots(spark, root), F.col("fetched_at") >= F.lit(UPSERT_CUTOFF).cast("timestamp")
+    target, source = site_state(snapshots.where(~later), "target"), site_state(snapshots.where(later), "source")
+    table = BucketedTable(spark, work_path(spark, "site_state"), target.schema, "ID", buckets=64)
+    table.upsert(target)
+    table.upsert(source)
+    return table.read()
 
 
 # --- proximity --------------------------------------------------------------------

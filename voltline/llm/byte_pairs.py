@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 LEAF_CHARS = 16_384
 FIRST_WINDOW = 64
 _BOUNDARY = re.compile(r"(?<=[A-Za-z0-9])[ \n]")
+#: White space too long for the split pattern, which would go back through it step by step.
+_LONG_SPACE = regex.compile(r"\s{10000,}")
 
 
 class TreeCodec:
@@ -51,7 +54,14 @@ class TreeCodec:
             self.sizes[rank] = len(token)
 
     def _encode_flat(self, text: str) -> np.ndarray:
-        return np.array(self.flat.encode_ordinary(text), dtype="<u4")
+        ids, done = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # Before more text, a run of white space leaves its last character to what follows.
+            end = run.end() - (run.end() < len(text))
+            ids += self.flat.encode_ordinary(text[done:run.start()])
+            ids += self.flat._encode_single_piece(text[run.start():end])
+            done = end
+        return np.array(ids + self.flat.encode_ordinary(text[done:]), dtype="<u4")
 
     def encode(self, text: str) -> np.ndarray:
         if len(text) <= self.leaf:

@@ -65,12 +65,14 @@ def features(host: str, path: str) -> np.ndarray:
 
 
 class UrlClassifier:
-    """Logistic regression by AdaGrad over single rows; without rows it gives 0.5."""
+    """Logistic regression by AdaGrad over single rows; without rows it gives 0, so nothing is blocked."""
 
     def __init__(self, rows: list[tuple[str, str, bool]], passes: int = 8, rate: float = 0.3, seed: int = 3):
         self.weights, self.bias = np.zeros(BUCKETS), 0.0
         seen, order = np.full(BUCKETS, 1e-6), np.random.default_rng(seed)
         data = [(features(h or "", p or ""), float(y)) for h, p, y in rows if y is not None]
+        if not data:
+            self.bias = -np.inf
         for _ in range(passes):
             for i in order.permutation(len(data)):
                 x, y = data[i]
@@ -80,7 +82,8 @@ class UrlClassifier:
                 self.bias += 0.01 * gap
 
     def probability(self, x: np.ndarray) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.weights[x].sum() + self.bias, -30, 30))))
+        sum_ = self.weights[x].sum() + self.bias
+        return 0.0 if sum_ == -np.inf else float(1 / (1 + np.exp(-np.clip(sum_, -30, 30))))
 
 
 def learn_urls(labelled: DataFrame, host: str = "host", path: str = "path", blocked: str = "blocked") -> UrlClassifier:
@@ -101,15 +104,26 @@ def score_urls(frame: DataFrame, model: UrlClassifier, host: str = "host", path:
     return score(host, path)
 
 
-def judge_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Judge every page's address.  The classifier learns from addresses that a rule decides."""
-    pages = read_table(spark, root, "pages").select("page_id", "url").withColumns(
-        {"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    ruled = pages.withColumn("rule", matching_rule(F.col("host"), F.col("path")))
-    labelled = bounded_sample(ruled.where(F.col("rule").isNotNull()), TRAINING_ROWS, "page_id").select(
-        "host", "path", (rule_verdict(F.col("rule")) == "block").alias("blocked"))
-    score = score_urls(ruled, learn_urls(labelled))
-    return ruled.withColumn("block_score", score).select(
+def judge_urls(pages: DataFrame, labelled: DataFrame | None = None, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Judge pages (``page_id``, ``url``): by the longest rule that fits, else by the classifier.
+
+    The classifier learns from ``labelled`` (``url``, ``blocked``); without such a table from the pages that a
+    rule decides.  It takes a sample of about ``training_rows`` of them, chosen by a hash.  Where there is
+    nothing to learn from, pages without a rule are allowed.
+    """
+    split = lambda frame: frame.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+    ruled = split(pages.select("page_id", "url")).withColumn("rule", matching_rule(F.col("host"), F.col("path")))
+    if labelled is None:
+        labelled = ruled.where(F.col("rule").isNotNull()).withColumn("blocked", rule_verdict(F.col("rule")) == "block")
+    else:
+        labelled = split(labelled.select("url", "blocked"))
+    sample = bounded_sample(labelled, training_rows, "url")
+    return ruled.withColumn("block_score", score_urls(ruled, learn_urls(sample))).select(
         "page_id", "host", "path", "rule",
         F.coalesce(rule_verdict(F.col("rule")), F.when(F.col("block_score") >= 0.5, "block").otherwise("allow")).alias("verdict"),
         "block_score")
+
+
+def judge_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every page's address."""
+    return judge_urls(read_table(spark, root, "pages"))

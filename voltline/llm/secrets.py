@@ -28,6 +28,7 @@ from voltline.session import read_table
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
+TRAINING_STRINGS = 40_000
 TRAINING_DOCUMENTS = 5_000
 RANDOM_STRINGS = 4_000
 MIN_RUN = 16
@@ -103,7 +104,7 @@ def learn_secrets(samples: DataFrame) -> SecretModel:
     return SecretModel(kind(True) or random_strings(), kind(False), kind(None))
 
 
-def labelled_strings(documents: DataFrame, limit: int = 40_000) -> DataFrame:
+def labelled_strings(documents: DataFrame, limit: int = TRAINING_STRINGS) -> DataFrame:
     """Samples from texts: values that the fixed patterns find are secrets; numbers and a share
     of the words too short for a key are not.  Other long words (``MIN_RUN`` characters or
     more) have no label."""
@@ -176,9 +177,13 @@ def spell(spans: str, kinds: tuple[str, ...]) -> F.Column:
     return F.concat_ws(",", F.transform(kept, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
-def secret_model(documents: DataFrame) -> SecretModel:
-    """Train on random strings and on strings cut from a bounded sample of the documents."""
-    samples = labelled_strings(bounded_sample(documents, TRAINING_DOCUMENTS))
+def secret_model(documents: DataFrame, training_documents: int = TRAINING_DOCUMENTS, strings: int = TRAINING_STRINGS) -> SecretModel:
+    """Train on random strings and on labelled strings cut from documents.
+
+    These are at most ``strings`` different ones from about ``training_documents`` documents, both chosen
+    by a hash; they are gathered in one place.
+    """
+    samples = labelled_strings(bounded_sample(documents, training_documents), strings)
     made = documents.sparkSession.createDataFrame([(s.decode(), True) for s in random_strings()], samples.schema)
     return learn_secrets(samples.unionByName(made))
 

@@ -3,8 +3,8 @@
 Each latent state has its own word distribution, so the states come to stand for kinds
 of text such as languages.  Tasks run the forward-backward recursion over their share of the
 documents and emit expected counts per word and state, which Spark adds up.  Rounds of
-training take ever larger shares of the documents, so together they read every training
-document once.
+training take ever larger shares of the documents, each with counts of its own, and the last
+one reads every training document.
 
 Every training word has probabilities of its own in every state.  Those of the most frequent
 ``HEAD_WORDS`` words are sent to all tasks; the counts behind the others stay in a distributed
@@ -25,16 +25,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.llm.corpus import fold
+from voltline.llm.corpus import Step, fold
 from voltline.llm.words import mix, split_words, text_blocks
 from voltline.session import read_table, saved
 
 STATES = 6
-HEAD_WORDS = 1 << 17
+HEAD_WORDS = 1 << 19
 BLOCK_TOKENS = 150_000
 SEGMENT = 64
-#: Shares of the training documents for the rounds of training; they add up to one.
-ROUNDS = (1 / 32, 1 / 32, 1 / 16, 1 / 8, 1 / 4, 1 / 2)
+#: Shares of the training documents that the rounds of training read.
+ROUNDS = (1 / 64, 1 / 32, 1 / 16, 1 / 8, 1)
 PRIOR = 200.0
 END = np.uint64(0x1D0C5E0F7E27)
 _BITS = 20
@@ -259,15 +259,17 @@ def blocks(batch: pa.RecordBatch, head: int, names: list[str]) -> Iterator[tuple
 
 def train(numbered: DataFrame, table: DataFrame, hashes: np.ndarray, counts: np.ndarray, emission: Emission,
           names: list[str]) -> tuple[Model, DataFrame, Emission]:
-    """Baum-Welch over the documents, one share of them per round.  Returns the model of the head
+    """Baum-Welch over the documents, a larger share of them each round.  Returns the model of the head
     words, the table of all others with their expected counts by state, and what turns those
     into probabilities."""
     spark = numbered.sparkSession
     states, head = len(names), len(hashes)
-    count, steps, opening = np.zeros((head, states)), np.zeros((states, states)), np.zeros(states)
-    model = Model(np.full(states, 1 / states), np.full((states, states), 0.02 / states) + 0.98 * np.eye(states), emission(hashes, counts, count))
+    model = Model(np.full(states, 1 / states), np.full((states, states), 0.02 / states) + 0.98 * np.eye(states),
+                  emission(hashes, counts, np.zeros((head, states))))
+    untrained, step_before = table, None
     for number in range(len(ROUNDS) if emission.total else 0):
         shared = spark.sparkContext.broadcast((model, emission))
+        count, steps, opening = np.zeros((head, states)), np.zeros((states, states)), np.zeros(states)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, emit = shared.value
@@ -275,7 +277,7 @@ def train(numbered: DataFrame, table: DataFrame, hashes: np.ndarray, counts: np.
 
             def record(rare: bool, ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
                 return pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), rare)), pa.array(ids), pa.array(np.zeros(len(ids), np.int64)),
-                                                   *(pa.array(c) for c in values.T)], ["rare", "word", "n", *names])
+                                                   *(pa.array(c, pa.float32()) for c in values.T)], ["rare", "word", "n", *names])
 
             for batch in batches:
                 for _, _, ids, rows, words, n, known in blocks(batch, head, names):
@@ -290,10 +292,13 @@ def train(numbered: DataFrame, table: DataFrame, hashes: np.ndarray, counts: np.
                 used = values.sum(axis=1) > 0
                 yield record(False, ids[used], values[used])
 
-        new = with_counts(numbered.where(F.col("round") == number), table, names).select("ids", "found").mapInArrow(
-            run, "rare boolean, word long, n long, " + ", ".join(f"{c} double" for c in names))
-        every = saved(spark, table.select(F.lit(True).alias("rare"), "word", "n", *names).unionByName(new).groupBy("rare", "word").agg(
-            *(F.sum(c).alias(c) for c in ["n", *names])), "state-counts")
+        new = with_counts(numbered.where(F.col("round") <= number), table, names).select("ids", "found").mapInArrow(
+            run, "rare boolean, word long, n long, " + ", ".join(f"{c} float" for c in names))
+        step = Step(untrained.select(F.lit(True).alias("rare"), "word", "n", *names).unionByName(new).groupBy("rare", "word").agg(
+            F.sum("n").alias("n"), *(F.sum(c).cast("float").alias(c) for c in names)), "state-counts")
+        if step_before is not None:
+            step_before.remove()
+        every, step_before = step.frame, step
         table = every.where("rare").drop("rare")
         sums = every.where("not rare").toPandas()
         ids, values = sums["word"].to_numpy(np.int64), sums[names].to_numpy(float)
@@ -302,8 +307,8 @@ def train(numbered: DataFrame, table: DataFrame, hashes: np.ndarray, counts: np.
         opening += values[ids == -1].sum(axis=0)
         rare = np.array(table.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in names)).first(), dtype=float)
         emission = Emission(emission.total, emission.distinct, count.sum(axis=0) + rare)
-        step = steps + 0.5 + 5 * np.eye(states)
-        model = Model((opening + 1) / (opening + 1).sum(), step / step.sum(axis=1, keepdims=True), emission(hashes, counts, count))
+        moves = steps + 0.5 + 5 * np.eye(states)
+        model = Model((opening + 1) / (opening + 1).sum(), moves / moves.sum(axis=1, keepdims=True), emission(hashes, counts, count))
     return model, table, emission
 
 
@@ -320,11 +325,11 @@ def score_texts(frame: DataFrame, training: Column, text: str = "text", key: str
     counts = saved(spark, count_words(frame.where(training), text), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     hashes, known, least = head_of(counts, head_words)
-    # The round in which a row is read for training; none for the others.
+    # The first round in which a row is read for training; none for the others.
     part = F.coalesce(F.pmod(F.xxhash64(key, F.lit("round")), F.lit(1 << 20)) / (1 << 20), F.lit(0.0))
-    turn = sum(((part >= float(end)).cast("int") for end in np.cumsum(ROUNDS)[:-1]), F.lit(0))
+    turn = sum(((part >= share).cast("int") for share in ROUNDS[:-1]), F.lit(0))
     numbered = saved(spark, number_words(frame.withColumn("round", F.when(training, turn)), hashes, text, key), "numbered")
-    model, table, emission = train(numbered, counts.where(F.col("n") < least).select("word", "n", *(F.lit(0.0).alias(c) for c in names)),
+    model, table, emission = train(numbered, counts.where(F.col("n") < least).select("word", "n", *(F.lit(0.0).cast("float").alias(c) for c in names)),
                                    hashes, known, Emission(total, distinct, np.zeros(STATES)), names)
     shared = spark.sparkContext.broadcast((known, model, emission))
     head = len(hashes)

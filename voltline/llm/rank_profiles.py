@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from voltline.llm.corpus import bounded_sample, fold
+from voltline.llm.corpus import fold
 from voltline.llm.words import LOWER, text_blocks
 from voltline.session import read_table
 
 PROFILE_LENGTH = 400
-TRAINING_ROWS = 20_000
 PIECE = 1 << 20
 GAP = 32
 _LETTER = LOWER.copy()
@@ -152,8 +151,7 @@ def identify(frame: DataFrame, profiles: Profiles | None, text: str = "text") ->
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
-    """Predict every document's language, learning from two of three folds."""
+    """Predict every document's language, learning from all documents of two of three folds."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
-    training = bounded_sample(docs.where((fold(3) != 1) & F.col("lang").isNotNull()), TRAINING_ROWS)
-    found = identify(docs.select("doc_id", "text"), learn_profiles(training))
+    found = identify(docs.select("doc_id", "text"), learn_profiles(docs.where(fold(3) != 1)))
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")

@@ -3,8 +3,8 @@
 Each latent state has its own word distribution, so the states come to stand for kinds
 of text such as languages.  Tasks run the forward-backward recursion over their share of the
 documents and emit expected counts per word and state, which Spark adds up.  Rounds of
-training take ever larger shares of the documents, each with counts of its own, and the last
-one reads every training document.
+training take ever larger shares of the documents, each with counts of its own, and the last two
+read every training document.
 
 Every training word has probabilities of its own in every state.  Those of the most frequent
 ``HEAD_WORDS`` words are sent to all tasks; the counts behind the others stay in a distributed
@@ -30,11 +30,11 @@ from voltline.llm.words import mix, split_words, text_blocks
 from voltline.session import read_table, saved
 
 STATES = 6
-HEAD_WORDS = 1 << 19
+HEAD_WORDS = 1 << 17
 BLOCK_TOKENS = 150_000
 SEGMENT = 64
 #: Shares of the training documents that the rounds of training read.
-ROUNDS = (1 / 64, 1 / 32, 1 / 16, 1 / 8, 1)
+ROUNDS = (1 / 32, 1 / 8, 1, 1)
 PRIOR = 200.0
 END = np.uint64(0x1D0C5E0F7E27)
 _BITS = 20

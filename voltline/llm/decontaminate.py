@@ -2,8 +2,9 @@
 
 Words are runs of digits, letters and non-ASCII characters, A-Z lower-cased.  A window
 is thirteen consecutive words of a benchmark item; a shorter item is one window of its
-own, and one without words has none.  Each window is looked up by its longest word,
-the rarest kind, and then compared word by word.  A null text has no words.
+own, and one without words has none.  The hash of every window of a document is looked up
+in the set of the benchmark's window hashes; only where it is found are the words
+themselves compared.  A null text has no words.
 """
 
 from __future__ import annotations
@@ -11,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.session import read_table
+from voltline.session import read_table, saved
 
 WINDOW = 13
-#: Up to so many windows go to every executor (a few hundred bytes each); beyond, Spark shuffles.
-BROADCAST_WINDOWS = 200_000
+#: Up to so many window hashes (8 bytes each) go to every executor; beyond, Spark shuffles hashes, never texts.
+BROADCAST_HASHES = 2_000_000
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -27,39 +28,65 @@ def words_of(text: str) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Distinct windows: ``wanted`` words, ``anchor`` (their longest), its ``place`` and the ``items``."""
+    """Distinct windows: their ``wanted`` words, ``size``, ``hash`` and the ``items`` that hold them."""
     items = benchmark.select("item_id", words_of("text").alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     cut = items.select("item_id", "words", F.explode(starts).alias("at")).select(
         "item_id", F.slice("words", F.col("at"), window).alias("wanted"))
-    longest = F.array_max(F.transform("wanted", lambda w, i: F.struct(F.length(w).alias("n"), w.alias("anchor"), i.alias("place"))))
-    return cut.groupBy("wanted").agg(F.collect_set("item_id").alias("items")).withColumn("key", longest).select(
-        "wanted", "items", "key.anchor", "key.place")
+    return cut.groupBy("wanted").agg(F.collect_set("item_id").alias("items")).select(
+        "wanted", F.size("wanted").alias("size"), F.xxhash64("wanted").alias("hash"), "items")
+
+
+def _hashes(words: Column, sizes: list[int]) -> Column:
+    """For each of ``sizes``, the hashes of all runs of so many words, in order."""
+    def of(found: Column) -> Column:
+        count = F.size(found)
+        return F.array(*[F.struct(F.lit(size).alias("size"), F.when(count >= size, F.transform(
+            F.sequence(F.lit(1), count - size + 1), lambda at: F.xxhash64(F.slice(found, at, size)))).alias("hashes")) for size in sizes])
+    # Passing the words through a lambda makes Spark split the text once, not once for each run.
+    return F.flatten(F.transform(F.array(words), of))
+
+
+def _covered(runs: Column) -> Column:
+    """Number of places inside at least one of the ``runs`` (structs of ``at`` and ``size``)."""
+    zero = F.lit(0).cast("long")
+    def add(done: Column, run: Column) -> Column:
+        end = (run["at"] + run["size"]).cast("long")
+        return F.struct(F.greatest(done["end"], end).alias("end"),
+                        (done["n"] + F.greatest(end - F.greatest(done["end"], run["at"].cast("long")), zero)).alias("n"))
+    return F.aggregate(F.sort_array(runs), F.struct(zero.alias("end"), zero.alias("n")), add, lambda done: done["n"])
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, percent: int = 5) -> DataFrame:
     """Add to every row ``n_words``, ``n_hit`` (words inside a window), ``items`` (ids of the items
     found, sorted as text) and ``contaminated``: hit, and at least ``percent`` of the words are.
+
+    These replace columns of the same names.  Repeated rows each get the same result.
     """
-    wanted = benchmark_windows(benchmark, window)
-    if wanted.count() <= BROADCAST_WINDOWS:
-        wanted = F.broadcast(wanted)
-    row = F.xxhash64("doc_id", "text").alias("row_key")
-    words = documents.select(row, words_of("text").alias("words")).select(
-        "row_key", "words", F.posexplode("words").alias("at", "anchor"))
-    start = F.col("at") - F.col("place")
-    found = words.join(wanted, "anchor").where(
-        (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("wanted")) == F.col("wanted")))
-    hits = found.select("row_key", F.explode("items").alias("item"), F.sequence(start, start + F.size("wanted") - 1).alias("places"))
-    hits = hits.groupBy("row_key").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("long").alias("n_hit"),
-        F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("items"))
-    counted = documents.withColumns({
-        "row_key": row, "n_words": F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")})
-    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return counted.join(hits, "row_key", "left").drop("row_key").withColumns({
-        "n_hit": n_hit, "items": F.coalesce("items", F.array().cast("array<string>")),
-        "contaminated": (n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))})
+    wanted = saved(documents.sparkSession, benchmark_windows(benchmark, window), "benchmark_windows")
+    sizes = sorted(r[0] for r in wanted.select("size").distinct().collect())  # at most ``window`` values
+    hashes = wanted.select("size", "hash").distinct()
+    if hashes.count() <= BROADCAST_HASHES:
+        hashes = F.broadcast(hashes)
+    keyed = documents.withColumn("text_key", F.struct("doc_id", F.sha2("text", 256).alias("digest")))
+    by_size = keyed.select("text_key", F.explode(_hashes(words_of("text"), sizes or [window])).alias("run")).select(
+        "text_key", F.col("run.size").alias("size"), F.col("run.hashes").alias("hashes"))
+    places = (by_size.select("text_key", "size", F.posexplode("hashes").alias("at", "hash"))
+              .join(hashes, ["size", "hash"], "left_semi")
+              .groupBy("text_key").agg(F.collect_set(F.struct("at", "size")).alias("places")))
+
+    cut = F.flatten(F.transform(F.array(words_of("text")), lambda words: F.transform("places", lambda p: F.struct(
+        p.alias("run"), F.slice(words, p["at"] + 1, p["size"]).alias("wanted")))))
+    found = (keyed.select("text_key", "text").join(places, "text_key").select("text_key", F.explode(cut).alias("cut"))
+             .select("text_key", "cut.run", "cut.wanted").join(wanted.select("wanted", "items"), "wanted"))
+    hits = found.groupBy("text_key").agg(_covered(F.collect_set("run")).alias("n_hit"), F.sort_array(F.array_distinct(
+        F.flatten(F.collect_set(F.col("items").cast("array<string>"))))).alias("items"))
+
+    n_hit = F.coalesce("found_hits.n_hit", F.lit(0).cast("long"))
+    n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+    return keyed.join(hits.select("text_key", F.struct("n_hit", "items").alias("found_hits")), "text_key", "left").withColumns({
+        "n_words": n_words, "n_hit": n_hit, "items": F.coalesce("found_hits.items", F.array().cast("array<string>")),
+        "contaminated": (n_hit > 0) & (100 * n_hit >= percent * n_words)}).drop("text_key", "found_hits")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

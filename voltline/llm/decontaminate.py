@@ -63,18 +63,22 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
 
     These replace columns of the same names.  Repeated rows each get the same result.
     """
-    wanted = saved(documents.sparkSession, benchmark_windows(benchmark, window), "benchmark_windows")
+    spark = documents.sparkSession
+    wanted = saved(spark, benchmark_windows(benchmark, window), "benchmark_windows")
     sizes = sorted(r[0] for r in wanted.select("size").distinct().collect())  # at most ``window`` values
     hashes = wanted.select("size", "hash").distinct()
     if hashes.count() <= BROADCAST_HASHES:
         hashes = F.broadcast(hashes)
-    keyed = documents.withColumn("text_key", F.struct("doc_id", F.sha2("text", 256).alias("digest")))
+    keyed = documents.withColumns({
+        "text_key": F.struct("doc_id", F.sha2("text", 256).alias("digest")),
+        "n_words": F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")})
     by_size = keyed.select("text_key", F.explode(_hashes(words_of("text"), sizes or [window])).alias("run")).select(
         "text_key", F.col("run.size").alias("size"), F.col("run.hashes").alias("hashes"))
     places = (by_size.select("text_key", "size", F.posexplode("hashes").alias("at", "hash"))
               .join(hashes, ["size", "hash"], "left_semi")
               .groupBy("text_key").agg(F.collect_set(F.struct("at", "size")).alias("places")))
-
+    # Written down, the places and the hits have a known size, so Spark moves the texts only to meet many of them.
+    places = saved(spark, places, "window_places")
     cut = F.flatten(F.transform(F.array(words_of("text")), lambda words: F.transform("places", lambda p: F.struct(
         p.alias("run"), F.slice(words, p["at"] + 1, p["size"]).alias("wanted")))))
     found = (keyed.select("text_key", "text").join(places, "text_key").select("text_key", F.explode(cut).alias("cut"))
@@ -83,10 +87,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
         F.flatten(F.collect_set(F.col("items").cast("array<string>"))))).alias("items"))
 
     n_hit = F.coalesce("found_hits.n_hit", F.lit(0).cast("long"))
-    n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    return keyed.join(hits.select("text_key", F.struct("n_hit", "items").alias("found_hits")), "text_key", "left").withColumns({
-        "n_words": n_words, "n_hit": n_hit, "items": F.coalesce("found_hits.items", F.array().cast("array<string>")),
-        "contaminated": (n_hit > 0) & (100 * n_hit >= percent * n_words)}).drop("text_key", "found_hits")
+    hits = saved(spark, hits.select("text_key", F.struct("n_hit", "items").alias("found_hits")), "window_hits")
+    return keyed.join(hits, "text_key", "left").withColumns({
+        "n_hit": n_hit, "items": F.coalesce("found_hits.items", F.array().cast("array<string>")),
+        "contaminated": (n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))}).drop("text_key", "found_hits")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

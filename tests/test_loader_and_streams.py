@@ -52,6 +52,21 @@ def test_runs_apply_in_order_and_late_runs_never_overwrite(spark, data_dir, scra
     assert not loader.apply_run(snaps.where("fetch_id = 1"), 1, "2024-01-01 00:00:00")
 
 
+def test_a_run_writes_only_the_rows_it_changes(spark, data_dir, scratch):
+    loader = SilverLoader(spark, fx.zones(spark), os.path.join(scratch, "state"), "test_changed_rows")
+    loader.load(_runs(spark, data_dir, scratch))
+    written = {r["attempt"]: r["count"] for r in spark.read.parquet(loader.manifests()[-1]["locations"]).groupBy("attempt").count().collect()}
+    assert [written[m["attempt"]] for m in loader.manifests()] == [3, 2, 1]
+
+
+def test_moving_rows_to_fresh_folders_keeps_the_tables(spark, data_dir, scratch):
+    snaps, zones = _runs(spark, data_dir, scratch), fx.zones(spark)
+    loader = SilverLoader(spark, zones, os.path.join(scratch, "state"), "test_fresh_folders", runs_per_folder=1)
+    out = loader.load(snaps)
+    assert len({m["locations"] for m in loader.manifests()}) == 3
+    assert problem_free(rows_of_spark(out), _expected(spark, snaps, zones, scratch))
+
+
 def problem_free(got, expected):
     problem = diff(got, expected)
     assert not problem, problem

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from voltline.plans.landing import field_coverage, quarantine
 from voltline.plans.sites import DATE_PLANNED_PATTERN
-from voltline.sources.api import classify, fetch_pages, response_elements, split_array
+from voltline.sources.api import _elements, classify, fetch_pages, response_elements, split_array
 
 COLUMNS = "request_id long, status int, fetched_at timestamp, body string"
 
@@ -43,6 +46,14 @@ def test_a_large_body_lands_whole(spark):
     assert landed.agg(F.count("*"), F.max("element_no")).first()[:] == (100, 100)
 
 
+def test_elements_of_many_bodies_leave_in_small_batches():
+    body = json.dumps(["x" * 500_000] * 3)
+    bodies = pa.RecordBatch.from_pydict({"request_id": [1, 2, 3, 4], "fetched_at": [None] * 4, "body": [body, "{}", None, body]})
+    found = list(_elements(iter([bodies])))
+    assert [b.num_rows for b in found] == [4, 2]
+    assert [(r["request_id"], r["element_no"]) for b in found for r in b.to_pylist()] == [(1, 1), (1, 2), (1, 3), (4, 1), (4, 2), (4, 3)]
+
+
 def test_fields_that_are_always_null_have_a_row(spark):
     rows = _responses(spark, [(200, '[{"a": 1, "b": null}, {"a": null, "c": [], "c": []}]'), (200, "[3]")])
     got = {tuple(r) for r in field_coverage(rows).collect()}

@@ -39,7 +39,8 @@ def merge_frames(target: DataFrame, source: DataFrame, key: str,
                  check_keys: bool = True, drop_missing: bool = False) -> DataFrame:
     """Upsert ``source`` into ``target`` on ``key``; returns the merged rows.
 
-    ``drop_missing`` removes target rows that ``source`` no longer has.
+    ``drop_missing`` removes target rows that ``source`` no longer has.  Of the target only the key and
+    the preserved columns are read then, and a small target is sent to the source rows as they lie.
 
     Columns follow ``target``'s order; ``preserve`` columns keep the target value
     on update (e.g. ``created``).  ``origin_col`` adds 'source'/'target'.
@@ -49,7 +50,7 @@ def merge_frames(target: DataFrame, source: DataFrame, key: str,
     cols = target.columns
     t = target.select(*[F.col(c).alias(f"t__{c}") for c in cols], F.lit(True).alias("t__hit"))
     s = source.select(*[F.col(c).alias(f"s__{c}") for c in cols], F.lit(True).alias("s__hit"))
-    j = t.join(s, F.col(f"t__{key}") == F.col(f"s__{key}"), "full_outer")
+    j = t.join(s, F.col(f"t__{key}") == F.col(f"s__{key}"), "right_outer" if drop_missing else "full_outer")
     from_source = F.col("s__hit").isNotNull()
     out = []
     for c in cols:
@@ -60,7 +61,7 @@ def merge_frames(target: DataFrame, source: DataFrame, key: str,
         out.append(pick.alias(c))
     if origin_col:
         out.append(F.when(from_source, F.lit("source")).otherwise(F.lit("target")).alias(origin_col))
-    return (j.where(from_source) if drop_missing else j).select(*out)
+    return j.select(*out)
 
 
 def write_version(df: DataFrame, folder: str) -> str:

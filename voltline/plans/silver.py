@@ -47,10 +47,33 @@ SITE_FIELDS = ("ID", "UUID", "NumberOfPoints", "Connections", "DatePlanned", "Ad
                "StatusType", "OperatorInfo")
 
 
+# Parts of the nested fields that the silver tables read.
+ADDRESS_PARTS = ("ID", "AddressLine1", "AddressLine2", "Town", "StateOrProvince", "Postcode", "Latitude", "Longitude")
+PLUG_PARTS = ("ID", "Voltage", "Amps", "PowerKW")
+PLUG_TITLES = ("ConnectionType", "CurrentType")
+
+
+def site_fields(snapshots: DataFrame) -> DataFrame:
+    """Records with a UUID, their nested fields reduced to the parts that the silver tables read.
+
+    Most of a record is text that no table holds; without it, records are small enough to be
+    sorted and compared in memory.
+    """
+    title = lambda field: F.struct(F.col(f"{field}.Title").alias("Title")).alias(field)
+    plugs = F.arrays_zip(*(F.col(f"Connections.{p}").alias(p) for p in PLUG_PARTS),
+                         *(F.col(f"Connections.{p}.Title").alias(p) for p in PLUG_TITLES))
+    reduced = {
+        "AddressInfo": F.struct(*(F.col(f"AddressInfo.{p}").alias(p) for p in ADDRESS_PARTS),
+                                F.struct(F.col("AddressInfo.Country.ISOCode").alias("ISOCode")).alias("Country")).alias("AddressInfo"),
+        "Connections": F.transform(plugs, lambda c: F.struct(
+            *(c[p].alias(p) for p in PLUG_PARTS), *(F.struct(c[p].alias("Title")).alias(p) for p in PLUG_TITLES))).alias("Connections"),
+        "StatusType": title("StatusType"), "OperatorInfo": title("OperatorInfo")}
+    return snapshots.where(F.col("UUID").isNotNull()).select(*(reduced.get(c, c) for c in (*SITE_FIELDS, *LATEST_ORDER)))
+
+
 def site_records(snapshots: DataFrame) -> DataFrame:
     """Reject null UUIDs and keep each UUID's latest record (fetched_at, then fetch_id)."""
-    narrow = snapshots.select(*SITE_FIELDS, *LATEST_ORDER).where(F.col("UUID").isNotNull())
-    return latest_per_key(narrow, ("UUID",), LATEST_ORDER)
+    return latest_per_key(site_fields(snapshots), ("UUID",), LATEST_ORDER)
 
 
 def _location_fields(sites: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

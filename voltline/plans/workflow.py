@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from voltline.plans import charging, reports
 from voltline.plans.bronze import bronze_rows
 from voltline.plans.landing import NothingToLoad, require_usable
-from voltline.plans.silver import SilverTables, build_silver, site_records
+from voltline.plans.silver import SilverTables, build_silver, site_fields, site_records
 from voltline.schemas import SITE_RECORD
 from voltline.session import read_table
 from voltline.sources.api import classify, response_elements
@@ -80,7 +80,7 @@ def load_feed(responses: DataFrame, zones: DataFrame, namespace: str = FEED_NAME
     sites = site_records(records.withColumn("fetch_id", F.struct("request_id", "element_no")))
     known = f"{namespace}.known_sites"
     if keep_sites and spark.catalog.tableExists(known):
-        sites = site_records(sites.unionByName(spark.table(known)))
+        sites = site_records(sites.unionByName(site_fields(spark.table(known))))
     sites = new.write(sites, known)
     silver = build_silver(sites, zones)
     for attr, name, _, key in charging.TABLES:

@@ -59,6 +59,18 @@ def test_a_run_writes_only_the_rows_it_changes(spark, data_dir, scratch):
     assert [written[m["attempt"]] for m in loader.manifests()] == [3, 2, 1]
 
 
+def test_runs_are_written_together_and_shown_one_by_one(spark, data_dir, scratch):
+    loader = SilverLoader(spark, fx.zones(spark), os.path.join(scratch, "state"), "test_written_together")
+    seen = []
+
+    def look(fetch_id):
+        folder = os.path.join(scratch, "state", "tables", "charger_location", "first")
+        seen.append((fetch_id, spark.read.parquet(folder).select("attempt").distinct().count(), loader.tables().locations.count()))
+
+    loader.load(_runs(spark, data_dir, scratch), before_commit=look)
+    assert seen == [(1, 3, 0), (2, 3, 3), (3, 3, 4)]
+
+
 def test_moving_rows_to_fresh_folders_keeps_the_tables(spark, data_dir, scratch):
     snaps, zones = _runs(spark, data_dir, scratch), fx.zones(spark)
     loader = SilverLoader(spark, zones, os.path.join(scratch, "state"), "test_fresh_folders", runs_per_folder=1)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from voltline.session import read_table, saved
 
 WINDOW = 13
-#: Up to so many window hashes (8 bytes each) go to every executor; beyond, Spark shuffles hashes, never texts.
+#: Up to so many hashes of windows or of document ids (8 bytes each) go to every executor; beyond, Spark shuffles them.
 BROADCAST_HASHES = 2_000_000
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -57,6 +57,17 @@ def _covered(runs: Column) -> Column:
     return F.aggregate(F.sort_array(runs), F.struct(zero.alias("end"), zero.alias("n")), add, lambda done: done["n"])
 
 
+def texts_with_places(keyed: DataFrame, places: DataFrame) -> DataFrame:
+    """The texts of documents that have ``places``.
+
+    Most documents hold no window: their texts are dropped where they are read, and only the others move.
+    """
+    ids = places.select(F.xxhash64("text_key.doc_id").alias("hit_id")).distinct()
+    if ids.count() <= BROADCAST_HASHES:
+        ids = F.broadcast(ids)
+    return keyed.join(ids, F.xxhash64("doc_id") == F.col("hit_id"), "left_semi").select("text_key", "text")
+
+
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, percent: int = 5) -> DataFrame:
     """Add to every row ``n_words``, ``n_hit`` (words inside a window), ``items`` (ids of the items
     found, sorted as text) and ``contaminated``: hit, and at least ``percent`` of the words are.
@@ -77,11 +88,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     places = (by_size.select("text_key", "size", F.posexplode("hashes").alias("at", "hash"))
               .join(hashes, ["size", "hash"], "left_semi")
               .groupBy("text_key").agg(F.collect_set(F.struct("at", "size")).alias("places")))
-    # Written down, the places and the hits have a known size, so Spark moves the texts only to meet many of them.
     places = saved(spark, places, "window_places")
     cut = F.flatten(F.transform(F.array(words_of("text")), lambda words: F.transform("places", lambda p: F.struct(
         p.alias("run"), F.slice(words, p["at"] + 1, p["size"]).alias("wanted")))))
-    found = (keyed.select("text_key", "text").join(places, "text_key").select("text_key", F.explode(cut).alias("cut"))
+    found = (texts_with_places(keyed, places).join(places, "text_key").select("text_key", F.explode(cut).alias("cut"))
              .select("text_key", "cut.run", "cut.wanted").join(wanted.select("wanted", "items"), "wanted"))
     hits = found.groupBy("text_key").agg(_covered(F.collect_set("run")).alias("n_hit"), F.sort_array(F.array_distinct(
         F.flatten(F.collect_set(F.col("items").cast("array<string>"))))).alias("items"))

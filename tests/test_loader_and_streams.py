@@ -110,6 +110,22 @@ def test_a_run_split_over_micro_batches_is_applied_whole(spark, data_dir, scratc
         take_batch(loader, snaps.where("fetch_id = 2 AND UUID = 'D'").withColumn("ID", F.lit(77).cast(snaps.schema["ID"].dataType)))
 
 
+def test_a_micro_batch_is_parsed_once(spark, data_dir, scratch):
+    snaps = _runs(spark, data_dir, scratch)
+    loader = SilverLoader(spark, fx.zones(spark), os.path.join(scratch, "state"), "test_parsed_once")
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    for runs in ("fetch_id = 1", "fetch_id = 2", "fetch_id = 2"):
+        take_batch(loader, snaps.where(runs).mapInArrow(count, snaps.schema))
+    assert loader.applied_runs() == {1}
+    assert parsed.value == snaps.where("fetch_id = 1").count() + 2 * snaps.where("fetch_id = 2").count()
+
+
 def _checkin_rows():
     # Made-up check-ins: a repeat delivered in a later file, a late event, a null time.
     ts = "2024-01-{:02d} 10:00:00"

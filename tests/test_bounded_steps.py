@@ -22,6 +22,13 @@ def test_site_records_leave_out_unread_text(spark, data_dir, scratch):
     assert found.first()["Connections"][1]["CurrentType"]["Title"] == "DC"
 
 
+def test_site_records_are_chosen_once_for_all_later_steps(spark, data_dir, scratch):
+    found = site_records(records(spark, data_dir, SIX_SITES, folder=scratch))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Exchange" not in plan
+    assert found.count() == found.select("UUID").distinct().count() > 1
+
+
 def test_replacing_a_small_table_leaves_the_new_rows_in_place(spark):
     source = spark.range(1000).select("id", F.col("id").alias("v"))
     merged = merge_frames(spark.createDataFrame([(1, 5), (2000, 6)], "id long, v long").coalesce(1).hint("broadcast"),

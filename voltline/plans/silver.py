@@ -28,6 +28,7 @@ from voltline.operators.geo import attach_zone
 from voltline.operators.keys import LATEST_ORDER, dense_ids, first_per_key, latest_per_key
 from voltline.operators.nested import connector_source_id, evse_fan_out, unique_connections
 from voltline.schemas import CONNECTOR_SCHEMA, EVSE_SCHEMA, LOCATION_SCHEMA, conform
+from voltline.session import saved
 
 DEFAULT_RUN_TS = "2025-01-01 00:00:00"
 DEFAULT_SOURCE_LABEL = "SITE_API"
@@ -72,8 +73,13 @@ def site_fields(snapshots: DataFrame) -> DataFrame:
 
 
 def site_records(snapshots: DataFrame) -> DataFrame:
-    """Reject null UUIDs and keep each UUID's latest record (fetched_at, then fetch_id)."""
-    return latest_per_key(site_fields(snapshots), ("UUID",), LATEST_ORDER)
+    """Reject null UUIDs and keep each UUID's latest record (fetched_at, then fetch_id).
+
+    A site has few records for each landing run, so they meet in one task first and are sorted only there.
+    The chosen ones are saved, since the zone lookup and the numbering read them several times.
+    """
+    records = site_fields(snapshots).repartition("UUID")
+    return saved(snapshots.sparkSession, latest_per_key(records, ("UUID",), LATEST_ORDER), "site_records")
 
 
 def _location_fields(sites: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
